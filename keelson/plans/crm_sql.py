@@ -130,7 +130,7 @@ GROUP BY d.organisation_id, d.id, d.amount"""
 RECORD_VERSION_HISTORY_SQL = f"""WITH {hubspot_records_cte(None, 'recs')}
 SELECT organisation_id, object_name, id, count(DISTINCT load_id) AS loads, count(DISTINCT updated_at) AS versions,
        timezone('UTC', min(fetched_at)) AS first_seen, timezone('UTC', max(fetched_at)) AS last_seen,
-       coalesce(arg_max(updated_at, (fetched_at, page_no, position)) < max(updated_at), false) AS out_of_order
+       coalesce(arg_max_null(updated_at, (fetched_at, page_no, position)) < max(updated_at), false) AS out_of_order
 FROM recs WHERE NOT rejected GROUP BY ALL"""
 
 _PAGE_UPDATES = f"""page_updates AS (
