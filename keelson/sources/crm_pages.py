@@ -27,7 +27,10 @@ def list_page_records(pages: DataFrame) -> DataFrame:
     """
     parsed = pages.filter(F.col("body").isNotNull()).select(
         *PAGE_LINEAGE, F.from_json("body", LIST_PAGE_SCHEMA).alias("page"))
-    exploded = parsed.select(*PAGE_LINEAGE, F.posexplode("page.results").alias("position", "r"))
+    # An outer explode keeps Catalyst from inferring a size(results) > 0 filter that would parse
+    # every body a second time; pages without records are dropped right after.
+    exploded = parsed.select(*PAGE_LINEAGE, F.posexplode_outer("page.results").alias("position", "r")).filter(
+        F.col("position").isNotNull())
     modified = F.try_element_at(F.col("r.properties"), F.lit("hs_lastmodifieddate"))
     return exploded.select(
         *PAGE_LINEAGE,

@@ -31,11 +31,12 @@ def _empty(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def rejection_reason(signing_secret: bytes) -> Column:
+def rejection_reason(signing_secret: bytes, parsed: Column) -> Column:
     """The first check a delivery fails, in order, or NULL when it is accepted.
 
-    Freshness is judged against the stored ``received_at``, not the wall clock,
-    so replaying captured deliveries gives the same answer every time.
+    ``parsed`` is the body decoded with EVENT_BODY_SCHEMA. Freshness is judged
+    against the stored ``received_at``, not the wall clock, so replaying
+    captured deliveries gives the same answer every time.
     """
     rt = F.col("request_timestamp")
     sig = F.col("signature")
@@ -43,7 +44,7 @@ def rejection_reason(signing_secret: bytes) -> Column:
     skew_micros = F.abs(F.unix_micros("received_at") - digits.try_cast("bigint") * F.lit(1_000_000))
     expected = F.concat(F.lit("v0="), hmac_sha256_hex(signing_secret, F.concat(F.lit("v0:"), rt, F.lit(":"),
                                                                                 F.col("body"))))
-    p = F.from_json("body", EVENT_BODY_SCHEMA)
+    p = parsed
     ev = p["event"]
     return (
         F.when(_empty(rt) | _empty(sig), F.lit("missing_header"))
@@ -61,11 +62,17 @@ def rejection_reason(signing_secret: bytes) -> Column:
 
 
 def classify_deliveries(deliveries: DataFrame, signing_secret: bytes) -> DataFrame:
-    """Deliveries with ``reason`` (NULL = accepted), the parsed ``event`` and ``event_id``."""
-    p = F.from_json("body", EVENT_BODY_SCHEMA)
-    return deliveries.select(
-        "*",
-        rejection_reason(signing_secret).alias("reason"),
+    """Deliveries with ``reason`` (NULL = accepted), the parsed ``event`` and ``event_id``.
+
+    The body is decoded once, as the output of a one-row outer generator:
+    filters on the decoded fields cannot be pushed below it, so Catalyst does
+    not re-parse the body inside a pushed-down filter.
+    """
+    decoded = deliveries.select("*", F.explode_outer(F.array(F.from_json("body", EVENT_BODY_SCHEMA))).alias("_p"))
+    p = F.col("_p")
+    return decoded.select(
+        *deliveries.columns,
+        rejection_reason(signing_secret, p).alias("reason"),
         p["event"].alias("event"),
         p["event_id"].alias("event_id"),
     )
