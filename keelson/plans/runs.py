@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.catalog import HUBSPOT, SALESFORCE
 from keelson.functions import blank_to_null, page_label, parse_timestamp
+from keelson.operators.chains import walk_chains
 from keelson.operators.marks import counted_loads, marks_from_records, plan_sync_window
 from keelson.operators.ranking import global_position
 from keelson.plans.crm_records import crm_pages, generic_records
@@ -234,53 +235,11 @@ def sync_summary(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cursor chains
 
-CHAIN_AUDIT_DDL = (
-    "service string, load_id string, chain string, pages int, reachable int, orphans int, "
-    "dangling_cursor string, cycle boolean"
-)
-
-
-def _chain_walker():
-    """Build the per-chain walk as a closure, so executors receive it by value."""
-    import pandas as pd
-
-    def walk_chain(pdf):
-        """Follow one chain's cursors from its lowest page."""
-        pdf = pdf.sort_values("page_no")
-        by_cursor = {}
-        for page_no, cursor in zip(pdf["page_no"], pdf["cursor"]):
-            if cursor is not None and cursor not in by_cursor:
-                by_cursor[cursor] = page_no
-        next_of = dict(zip(pdf["page_no"], pdf["next_cursor"]))
-        visited, dangling, cycle = set(), None, False
-        current = int(pdf["page_no"].iloc[0])
-        while True:
-            if current in visited:
-                cycle = True
-                break
-            visited.add(current)
-            nxt = next_of.get(current)
-            if nxt is None:
-                break
-            if nxt not in by_cursor:
-                dangling = nxt
-                break
-            current = int(by_cursor[nxt])
-        pages = len(pdf)
-        return pd.DataFrame([{
-            "service": pdf["service"].iloc[0], "load_id": pdf["load_id"].iloc[0], "chain": pdf["chain"].iloc[0],
-            "pages": pages, "reachable": len(visited), "orphans": pages - len(visited),
-            "dangling_cursor": dangling, "cycle": cycle}])
-
-    return walk_chain
-
-
 def cursor_chain_audit(spark: SparkSession, base: str) -> DataFrame:
     """Follow every captured cursor chain from its first page; report unreachable pages and dead links.
 
     Pages are reduced to one row per (chain, page) with its cursor and next
-    cursor, so the per-chain walk on the executors sees only this page index,
-    not the page bodies.
+    cursor (page bodies are never carried), then walked by pointer doubling.
     """
     crm = read_raw(spark, base, "crm_pages").select(
         F.lit(HUBSPOT).alias("service"), "load_id", F.col("object_name").alias("chain"), "page_no", "cursor",
@@ -288,8 +247,7 @@ def cursor_chain_audit(spark: SparkSession, base: str) -> DataFrame:
     chat_pages = read_raw(spark, base, "chat_messages").select(
         F.lit("slack").alias("service"), "load_id", F.col("channel_id").alias("chain"), "page_no", "cursor",
         "next_cursor")
+    # A page's cursors are the same on all its rows; a missing (NULL) value never overrides a present one.
     pages = crm.unionByName(chat_pages).groupBy("service", "load_id", "chain", "page_no").agg(
-        F.min_by(F.struct("cursor", "next_cursor"), F.struct(F.col("cursor").isNull(), "cursor", "next_cursor"))
-        .alias("p"))
-    pages = pages.select("service", "load_id", "chain", "page_no", "p.cursor", "p.next_cursor")
-    return pages.groupBy("service", "load_id", "chain").applyInPandas(_chain_walker(), CHAIN_AUDIT_DDL)
+        F.min("cursor").alias("cursor"), F.min("next_cursor").alias("next_cursor"))
+    return walk_chains(pages, ["service", "load_id", "chain"])
