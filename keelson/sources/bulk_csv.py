@@ -62,10 +62,12 @@ def bulk_page_records(pages: DataFrame) -> DataFrame:
     aligned with ``header``).
     """
     split = pages.select(*BULK_LINEAGE, split_csv_page(F.col("csv_text")).alias("records"))
-    header = F.transform(F.col("records")[0], _header_to_column)
-    body = F.slice(F.col("records"), 2, F.greatest(F.size("records") - 1, F.lit(0)))
-    exploded = split.filter(F.size("records") > 0).select(
-        *BULK_LINEAGE, header.alias("header"), F.posexplode(body).alias("pos", "fields"))
+    header = F.transform(F.try_element_at(F.col("records"), F.lit(1)), _header_to_column)
+    body = F.slice(F.col("records"), 2, F.greatest(F.coalesce(F.size("records"), F.lit(0)) - 1, F.lit(0)))
+    # Filtering after an outer explode (on its output) keeps the parse from being pushed into a
+    # filter below it, so each page is parsed once.
+    exploded = split.select(*BULK_LINEAGE, header.alias("header"),
+                            F.posexplode_outer(body).alias("pos", "fields")).filter(F.col("pos").isNotNull())
     return exploded.select(*BULK_LINEAGE, (F.col("pos") + 1).alias("position"), "header", "fields")
 
 
