@@ -51,14 +51,20 @@ class Store:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df``, replacing only the partitions present in it."""
+    """Write ``df``, replacing only the partitions present in it.
+
+    The ``rebalance`` hint lets AQE size the write tasks: rows of one output
+    partition are gathered into few files, and a skewed partition (one large
+    tenant's load) is split across several tasks instead of one.
+    """
+    df = df.hint("rebalance", *partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
      .format(fmt).save(path))
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole derived table (a dimension or a mark table recomputed from its inputs)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.hint("rebalance").write.mode("overwrite").format(fmt).save(path)
 
 
 def read_table(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> DataFrame:

@@ -84,7 +84,12 @@ def accepted_messages(deliveries: DataFrame, signing_secret: bytes) -> DataFrame
     Keeps ``received_at``, ``request_timestamp`` and ``body`` for tie-breaking
     and lineage, and ``ts_dec`` for numeric ordering.
     """
-    c = classify_deliveries(deliveries, signing_secret).filter(F.col("reason").isNull())
+    return shape_accepted(classify_deliveries(deliveries, signing_secret))
+
+
+def shape_accepted(classified: DataFrame) -> DataFrame:
+    """Accepted rows of already classified deliveries, shaped as stored messages."""
+    c = classified.filter(F.col("reason").isNull())
     ev = F.col("event")
     ts = ev["ts"]
     return c.select(
