@@ -15,40 +15,49 @@ from keelson.sources.crm_pages import list_page_records
 from keelson.sources.raw import read_raw
 
 
-def crm_pages(spark: SparkSession, base: str, object_name: str | None = None, distinct: bool = True) -> DataFrame:
-    """Captured CRM list pages, optionally of one object; identical captures once."""
+def crm_pages(spark: SparkSession, base: str, object_name: str | None = None, distinct: bool = True,
+              tenant: str | None = None) -> DataFrame:
+    """Captured CRM list pages, optionally of one object and tenant; identical captures once."""
     use_utc(spark)
     pages = read_raw(spark, base, "crm_pages")
     if object_name is not None:
         pages = pages.filter(F.col("object_name") == object_name)
+    if tenant is not None:
+        pages = pages.filter(F.col("organisation_id") == F.lit(tenant))
     return pages.distinct() if distinct else pages
 
 
-def bulk_pages(spark: SparkSession, base: str, object_name: str | None = None, distinct: bool = True) -> DataFrame:
-    """Captured bulk CSV pages, optionally of one object; identical captures once."""
+def bulk_pages(spark: SparkSession, base: str, object_name: str | None = None, distinct: bool = True,
+               tenant: str | None = None) -> DataFrame:
+    """Captured bulk CSV pages, optionally of one object and tenant; identical captures once."""
     use_utc(spark)
     pages = read_raw(spark, base, "bulk_pages")
     if object_name is not None:
         pages = pages.filter(F.col("object_name") == object_name)
+    if tenant is not None:
+        pages = pages.filter(F.col("organisation_id") == F.lit(tenant))
     return pages.distinct() if distinct else pages
 
 
-def hubspot_records(spark: SparkSession, base: str, object_name: str, distinct: bool = True) -> DataFrame:
+def hubspot_records(spark: SparkSession, base: str, object_name: str, distinct: bool = True,
+                    tenant: str | None = None) -> DataFrame:
     """Typed records of one HubSpot object with lineage and ``reason``."""
     obj = crm_object(HUBSPOT, object_name)
-    return type_hubspot_records(list_page_records(crm_pages(spark, base, object_name, distinct)), obj)
+    return type_hubspot_records(list_page_records(crm_pages(spark, base, object_name, distinct, tenant)), obj)
 
 
-def salesforce_records(spark: SparkSession, base: str, object_name: str, distinct: bool = True) -> DataFrame:
+def salesforce_records(spark: SparkSession, base: str, object_name: str, distinct: bool = True,
+                       tenant: str | None = None) -> DataFrame:
     """Typed records of one Salesforce object with lineage and ``reason``."""
     obj = crm_object(SALESFORCE, object_name)
-    return type_salesforce_records(bulk_page_records(bulk_pages(spark, base, object_name, distinct)), obj)
+    return type_salesforce_records(bulk_page_records(bulk_pages(spark, base, object_name, distinct, tenant)), obj)
 
 
-def typed_records(spark: SparkSession, base: str, obj: CrmObject, distinct: bool = True) -> DataFrame:
+def typed_records(spark: SparkSession, base: str, obj: CrmObject, distinct: bool = True,
+                  tenant: str | None = None) -> DataFrame:
     if obj.service == HUBSPOT:
-        return hubspot_records(spark, base, obj.name, distinct)
-    return salesforce_records(spark, base, obj.name, distinct)
+        return hubspot_records(spark, base, obj.name, distinct, tenant)
+    return salesforce_records(spark, base, obj.name, distinct, tenant)
 
 
 def latest_table(spark: SparkSession, base: str, service: str, object_name: str) -> DataFrame:

@@ -88,3 +88,23 @@ def test_landing_listing_hides_nothing_it_should_show(spark, small, warehouse):
         store.landing(SALESFORCE, "Opportunities")).count()
     assert total == landed
     assert os.path.isdir(warehouse)
+
+
+def test_failing_chain_is_isolated_per_tenant(spark, small, warehouse, monkeypatch):
+    real = sync.sync_crm_object
+
+    def flaky(spark_, base_, service, name, store=None, tenant=None):
+        # Deals fail whenever tenant "00000" is part of the run: the whole-object run and that tenant's run.
+        if name == "Deals" and service == HUBSPOT and tenant in (None, "00000"):
+            raise RuntimeError("made-up failure for the test")
+        return real(spark_, base_, service, name, store, tenant)
+
+    monkeypatch.setattr(sync, "sync_crm_object", flaky)
+    sync.sync_all_objects(spark, small)
+    outcomes = {(r.service, r.organisation_id, r.object_name): r.status
+                for r in sync.chain_outcomes(spark, small).collect()}
+    deals = {k: v for k, v in outcomes.items() if k[2] == "Deals" and k[0] == HUBSPOT}
+    assert deals[(HUBSPOT, "00000", "Deals")] == "FAILED"
+    assert all(v == "COMPLETED" for k, v in deals.items() if k[1] != "00000")
+    assert all(v == "COMPLETED" for k, v in outcomes.items() if k[2] != "Deals" or k[0] != HUBSPOT)
+    assert len([k for k in outcomes if k[2] != "Deals" or k[0] != HUBSPOT]) == 17
