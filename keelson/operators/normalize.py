@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keelson.catalog import CRM_LINEAGE, HUBSPOT_PROPERTY_ALIASES, REJECT_REASON, SPARK_TYPES, CrmObject
+from keelson.catalog import CRM_LINEAGE, HUBSPOT_PROPERTY_ALIASES, REJECT_REASON, CrmObject
 from keelson.functions import blank_to_null, parse_bool, parse_double, parse_int, parse_timestamp
 from keelson.sources.bulk_csv import field_value
 from keelson.sources.crm_pages import property_value
@@ -71,7 +72,6 @@ def rejected(records: DataFrame) -> DataFrame:
 def conform(df: DataFrame, ddl: str, keep: list[str] | None = None) -> DataFrame:
     """Project onto a declared table schema: missing columns become typed NULLs,
     extra columns are dropped, rows with a NULL or empty key are dropped."""
-    from pyspark.sql.types import StructType
     schema = StructType.fromDDL(ddl)
     present = set(df.columns)
     cols = [
@@ -100,7 +100,3 @@ def fill_defaults(df: DataFrame) -> DataFrame:
         c = F.col(f.name) if default is None else F.coalesce(F.col(f.name), default.cast(f.dataType))
         cols.append(c.alias(f.name))
     return df.select(*cols)
-
-
-__all__ = ["SPARK_TYPES", "typed_value", "type_hubspot_records", "type_salesforce_records", "valid",
-           "rejected", "conform", "fill_defaults", "reject_reason"]
