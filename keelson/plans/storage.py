@@ -182,7 +182,7 @@ def view_integrity(spark: SparkSession, base: str) -> DataFrame:
     opp_checks = o.agg(F.count(F.lit(1)).alias("base_rows"), F.count_if(F.col("a_hit").isNull()).alias(
         "account_misses"))
     view_checks = view.agg(F.count(F.lit(1)).alias("rows"),
-                           F.count_distinct("organisation_id", "salesforce_opportunity_id").alias("opportunities"),
+                           F.count_distinct("salesforce_opportunity_id").alias("opportunities"),
                            F.count_if(F.col("hubspot_deal_id").isNotNull()).alias("deal_rows"))
 
     tl = chat.compliance_timeline(spark, base)
