@@ -176,7 +176,7 @@ def load_progress(spark: SparkSession, base: str) -> DataFrame:
         F.lit(False).alias("err"), F.when(F.col("counts"), 1).otherwise(0).alias("n"), F.lit(0).alias("bad"))
     allp = crm.unionByName(chat)
     agg = allp.groupBy("service", "load_id", "chain").agg(
-        F.first("organisation_id").alias("organisation_id"),
+        F.max("organisation_id").alias("organisation_id"),
         F.count_distinct(F.when(F.col("content"), F.col("page_no"))).cast("int").alias("pages"),
         F.sum(F.col("n") - F.col("bad")).cast("bigint").alias("valid_rows"),
         F.sum("bad").cast("bigint").alias("rejected_rows"),

@@ -36,3 +36,32 @@ SELECT service, timezone('UTC', created_at)::DATE AS day, count(*) AS runs,
        count(*) FILTER (WHERE status = 'FAILED') AS failed, coalesce(sum(row_count), 0)::BIGINT AS rows_reported,
        count(*) FILTER (WHERE updated_at IS NULL) AS open
 FROM load_runs GROUP BY ALL"""
+
+_PAGE_SHAPE = '{"results":[{"id":"VARCHAR"}]}'
+
+LOAD_PROGRESS_SQL = f"""
+WITH crm AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_transform(body, '{_PAGE_SHAPE}').results END
+              AS res
+  FROM (SELECT DISTINCT * FROM crm_pages)),
+pages AS (
+  SELECT 'hubspot' AS service, load_id, object_name AS chain, organisation_id, page_no, next_cursor,
+         body IS NOT NULL AS content, error IS NOT NULL AS err, coalesce(len(res), 0) AS n,
+         CASE WHEN organisation_id IS NULL OR organisation_id = '' THEN coalesce(len(res), 0)
+              ELSE coalesce(len(list_filter(res, lambda r: r.id IS NULL OR r.id = '')), 0) END AS bad
+  FROM crm
+  UNION ALL
+  SELECT 'slack', load_id, channel_id, organisation_id, page_no, next_cursor, true, false,
+         CASE WHEN api_call = 'replies' AND thread_ts IS NOT DISTINCT FROM ts THEN 0 ELSE 1 END, 0
+  FROM (SELECT DISTINCT * FROM chat_messages)),
+chains AS (
+  SELECT service, load_id, chain, max(organisation_id) AS organisation_id,
+         count(DISTINCT CASE WHEN content THEN page_no END)::INTEGER AS pages,
+         sum(n - bad)::BIGINT AS valid_rows, sum(bad)::BIGINT AS rejected_rows,
+         arg_max_null(next_cursor, (page_no, next_cursor IS NOT NULL)) FILTER (WHERE content) AS last_cursor,
+         bool_or(err) AS any_error
+  FROM pages GROUP BY ALL)
+SELECT service, load_id, chain, organisation_id, pages, valid_rows, rejected_rows, last_cursor,
+       last_cursor IS NULL AND NOT any_error AS completed,
+       CASE WHEN last_cursor IS NULL THEN '0' ELSE substr(sha1(last_cursor), 1, 12) END AS page_label
+FROM chains"""

@@ -29,6 +29,7 @@ CASES = {
     "audit_trail": (runs.audit_trail, runs_sql.AUDIT_TRAIL_SQL),
     "failed_runs": (runs.failed_runs, runs_sql.FAILED_RUNS_SQL),
     "load_volume_daily": (runs.load_volume_daily, runs_sql.LOAD_VOLUME_DAILY_SQL),
+    "load_progress": (runs.load_progress, runs_sql.LOAD_PROGRESS_SQL),
     "delivery_rejections": (chat.delivery_rejections, chat_sql.DELIVERY_REJECTIONS_SQL),
     "redelivery_report": (chat.redelivery_report, chat_sql.REDELIVERY_REPORT_SQL),
     "live_message_table": (chat.live_message_table, chat_sql.LIVE_MESSAGE_INGEST_SQL),
