@@ -104,5 +104,5 @@ def latest_directory(rows: DataFrame, key: str, columns: list[str]) -> DataFrame
     w = Window.partitionBy("organisation_id", key).orderBy(
         F.col("fetched_at").desc(), F.col("page_no").desc(), F.col("load_id").desc(),
         *[F.col(c).desc() for c in columns])
-    return rows.distinct().withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
+    return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
         "organisation_id", key, *columns)

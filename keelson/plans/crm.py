@@ -154,7 +154,7 @@ def record_version_history(spark: SparkSession, base: str) -> DataFrame:
     ``out_of_order`` is true when the last loaded copy is older (by
     ``updated_at``) than some earlier-loaded copy: a reload served stale data.
     """
-    recs = generic_records(spark, base, HUBSPOT).filter(F.col("reason").isNull())
+    recs = generic_records(spark, base, HUBSPOT, distinct=False).filter(F.col("reason").isNull())
     load_order = F.struct("fetched_at", "page_no", "position")
     agg = recs.groupBy("organisation_id", "object_name", "id").agg(
         F.count_distinct("load_id").alias("loads"),

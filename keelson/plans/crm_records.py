@@ -71,19 +71,20 @@ def latest_table(spark: SparkSession, base: str, service: str, object_name: str)
     return latest_loaded(valid(records)).select(*obj.column_names)
 
 
-def generic_records(spark: SparkSession, base: str, service: str) -> DataFrame:
+def generic_records(spark: SparkSession, base: str, service: str, distinct: bool = True) -> DataFrame:
     """All records of all objects of one service, untyped except for the key.
 
     Columns: service, organisation_id, object_name, load_id, page_no, fetched_at,
     position, id, updated_at (HubSpot only; NULL for Salesforce), reason.
-    Identical page captures count once.
+    Identical page captures count once unless ``distinct`` is False (for
+    callers that only take maxima, minima or distinct counts).
     """
     if service == HUBSPOT:
-        recs = list_page_records(crm_pages(spark, base)).select(
+        recs = list_page_records(crm_pages(spark, base, distinct=distinct)).select(
             "organisation_id", "object_name", "load_id", "page_no", "fetched_at", "position", "id",
             parse_timestamp(blank_to_null(F.col("updated_raw"))).alias("updated_at"))
     else:
-        recs = bulk_page_records(bulk_pages(spark, base)).select(
+        recs = bulk_page_records(bulk_pages(spark, base, distinct=distinct)).select(
             "organisation_id", "object_name", "load_id", "page_no", "fetched_at", "position",
             blank_to_null(field_value("id")).alias("id"), F.lit(None).cast("timestamp").alias("updated_at"))
     return recs.select(F.lit(service).alias("service"), "*").withColumn("reason", reject_reason())

@@ -89,8 +89,12 @@ def load_volume_daily(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- marks
 
 def _page_updates(spark, base) -> DataFrame:
-    """One row per record of every distinct CRM page (one row with NULL for a page without records)."""
-    pages = crm_pages(spark, base)
+    """One row per record of every CRM page (one row with NULL for a page without records).
+
+    Identical page captures are kept: the marks are maxima and distinct load
+    counts, which repeated rows cannot change.
+    """
+    pages = crm_pages(spark, base, distinct=False)
     results = F.from_json("body", LIST_PAGE_SCHEMA)["results"]
     raw = F.transform(results, lambda r: F.when(
         blank_to_null(F.try_element_at(r["properties"], F.lit("hs_lastmodifieddate"))).isNull(), r["updatedAt"])

@@ -78,7 +78,8 @@ def view_catalog(spark: SparkSession, base: str) -> DataFrame:
     has one row per valid key), not from 18 separate window plans.
     """
     register_views(spark, base)
-    keys = generic_records(spark, base, HUBSPOT).unionByName(generic_records(spark, base, SALESFORCE)).filter(
+    keys = generic_records(spark, base, HUBSPOT, distinct=False).unionByName(
+        generic_records(spark, base, SALESFORCE, distinct=False)).filter(
         F.col("reason").isNull()).groupBy("service", "object_name").agg(
         F.count_distinct("organisation_id", "id").alias("rows"))
     catalog = spark.createDataFrame(

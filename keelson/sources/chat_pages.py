@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from keelson.functions import blank_to_null, message_id
 
 
-def history_rows(messages: DataFrame, modes: tuple[str, ...] = ("backfill",)) -> DataFrame:
-    """Message rows of the given modes; identical rows once; replies-call parent echoes dropped.
+def history_rows(messages: DataFrame, modes: tuple[str, ...] = ("backfill",), distinct: bool = False) -> DataFrame:
+    """Message rows of the given modes, replies-call parent echoes dropped.
 
     A replies page repeats the thread parent first (its ``ts`` equals
-    ``thread_ts``); that echo is not a new message.
+    ``thread_ts``); that echo is not a new message. Identical captured rows
+    are removed only on request (``distinct``): where a keyed selection or a
+    key-level distinct follows, identical rows give identical candidates and
+    the extra full-row shuffle would buy nothing.
     """
-    rows = messages.filter(F.col("mode").isin(*modes)).distinct()
+    rows = messages.filter(F.col("mode").isin(*modes))
+    if distinct:
+        rows = rows.distinct()
     echo = (F.col("api_call") == "replies") & F.col("ts").eqNullSafe(F.col("thread_ts"))
     return rows.filter(~echo)
 
