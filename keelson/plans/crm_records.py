@@ -94,13 +94,17 @@ def all_typed_rejects(spark: SparkSession, base: str, service: str) -> DataFrame
     """Rejected records of every object of a service, each with its typed record as JSON.
 
     One branch per object, each reading only its object's pages; only rejected
-    rows reach the JSON encoder. Output: service, load_id, organisation_id,
-    object_name, page_no, position, reason, record, fetched_at.
+    rows reach the JSON encoder. Repeated captures of a page give identical
+    copies of each rejected occurrence, so the (rare) rejected rows are
+    deduplicated on their occurrence key instead of shuffling whole pages.
+    Output: service, load_id, organisation_id, object_name, page_no, position,
+    reason, record, fetched_at.
     """
     registry = HUBSPOT_OBJECTS if service == HUBSPOT else SALESFORCE_OBJECTS
     branches = []
     for obj in registry.values():
-        typed = typed_records(spark, base, obj, distinct=True).filter(F.col("reason").isNotNull())
+        typed = typed_records(spark, base, obj, distinct=False).filter(F.col("reason").isNotNull()).dropDuplicates(
+            ["load_id", "object_name", "page_no", "position", "fetched_at"])
         record = F.to_json(F.struct(*[F.col(c) for c in obj.column_names]), {"ignoreNullFields": "false"})
         branches.append(typed.select(
             F.lit(service).alias("service"), "load_id", "organisation_id", "object_name", "page_no",

@@ -203,3 +203,8 @@ SELECT p.organisation_id, p.object_name, p.load_id, p.pages_committed, p.records
           AND x.page_no = p.last_body_page) AS resume_cursor
 FROM per_load p
 WHERE p.open_end OR p.load_id IN (SELECT load_id FROM load_runs WHERE status = 'FAILED')"""
+
+HUBSPOT_REJECTED_OCCURRENCES_SQL = f"""WITH {hubspot_records_cte(None, 'recs')}
+SELECT DISTINCT 'hubspot' AS service, load_id, organisation_id, object_name, page_no, position::INTEGER AS position,
+       'missing required field: id or organisation_id' AS reason
+FROM recs WHERE rejected"""

@@ -75,3 +75,14 @@ def test_streaming_counts_match_sql(spark, data_dir, tmp_path):
         spark.conf.unset("keelson.warehouse.dir")
     expected = compare.duck_rows(compare.duck(base), chat_sql.STREAM_CHANNEL_COUNTS_SQL, cols)
     assert got == expected, compare.diff(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hubspot_dead_letters_match_sql(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+    base = os.path.join(data_dir, folder)
+    report = crm.dead_letter_report(spark, base).filter(F.col("service") == "hubspot").drop("record")
+    cols, got = compare.spark_rows(report)
+    expected = compare.duck_rows(compare.duck(base), crm_sql.HUBSPOT_REJECTED_OCCURRENCES_SQL, cols)
+    assert got == expected, compare.diff(got, expected)
+    assert report.count() == report.select("load_id", "object_name", "page_no", "position").distinct().count()
