@@ -28,30 +28,25 @@ def _on(left, right, keys, lp, rp):
     return cond
 
 
-def walk_chains(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """Walk every chain from its lowest page.
+def successors(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Each page's next page: the lowest-numbered page of the same chain whose cursor is its next cursor.
 
-    ``pages``: one row per (keys..., page_no) with ``cursor`` and ``next_cursor``.
-    The step from a page goes to the lowest-numbered page of the same chain
-    whose cursor equals its next cursor. Returns per chain: pages, reachable
-    (pages visited), orphans, dangling_cursor (the next cursor no page has, if
-    the walk ended on one) and cycle (the walk met a page twice).
+    Output: keys, page_no, to (NULL when the chain ends or the link leads nowhere), next_cursor.
     """
-    spark = pages.sparkSession
     pages = pages.select(*keys, "page_no", "cursor", "next_cursor")
     by_cursor = pages.filter(F.col("cursor").isNotNull()).groupBy(*keys, "cursor").agg(
         F.min("page_no").alias("to"))
     p = pages.alias("p")
     b = by_cursor.select(*_k(keys, "b_"), F.col("cursor").alias("b_cursor"), "to")
-    succ = p.join(b, _on(p, b, keys, "", "b_") & (F.col("p.next_cursor") == b.b_cursor), "left").select(
+    return p.join(b, _on(p, b, keys, "", "b_") & (F.col("p.next_cursor") == b.b_cursor), "left").select(
         *[F.col(f"p.{k}") for k in keys], F.col("p.page_no"), F.col("to"), F.col("p.next_cursor"))
-    succ = succ.checkpoint()
 
-    longest = pages.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, int(longest).bit_length() + 1)
 
+def visit_chains(succ: DataFrame, starts: DataFrame, keys: list[str], longest: int) -> DataFrame:
+    """Pages reachable from each chain's start page (keys, page_no), by pointer doubling."""
+    rounds = max(1, int(longest).bit_length() + 1)
     jump = succ.select(*keys, "page_no", "to")
-    visited = pages.groupBy(*keys).agg(F.min("page_no").alias("page_no"))
+    visited = starts.select(*keys, "page_no")
     for _ in range(rounds):
         v = visited.alias("v")
         j = jump.select(*_k(keys, "j_"), F.col("page_no").alias("j_page"), F.col("to").alias("j_to"))
@@ -62,7 +57,27 @@ def walk_chains(pages: DataFrame, keys: list[str]) -> DataFrame:
         c = jump.select(*_k(keys, "c_"), F.col("page_no").alias("c_page"), F.col("to").alias("c_to"))
         jump = a.join(c, _on(a, c, keys, "", "c_") & (F.col("a.to") == c.c_page), "left").select(
             *[F.col(f"a.{k}") for k in keys], F.col("a.page_no"), F.col("c_to").alias("to")).checkpoint()
+    return visited
+
+
+def longest_chain(pages: DataFrame, keys: list[str]) -> int:
+    """Pages in the longest chain: one number, which bounds the doubling rounds."""
+    return pages.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
 
+def walk_chains(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Walk every chain from its lowest page.
+
+    ``pages``: one row per (keys..., page_no) with ``cursor`` and ``next_cursor``.
+    The step from a page goes to the lowest-numbered page of the same chain
+    whose cursor equals its next cursor. Returns per chain: pages, reachable
+    (pages visited), orphans, dangling_cursor (the next cursor no page has, if
+    the walk ended on one) and cycle (the walk met a page twice).
+    """
+    pages = pages.select(*keys, "page_no", "cursor", "next_cursor")
+    succ = successors(pages, keys).checkpoint()
+    starts = pages.groupBy(*keys).agg(F.min("page_no").alias("page_no"))
+    visited = visit_chains(succ, starts, keys, longest_chain(pages, keys))
     ends = visited.join(succ, keys + ["page_no"]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("reachable"),
         F.count_if(F.col("to").isNull()).alias("_ends"),
@@ -73,5 +88,3 @@ def walk_chains(pages: DataFrame, keys: list[str]) -> DataFrame:
         *keys, F.col("pages").cast("int").alias("pages"), F.col("reachable").cast("int").alias("reachable"),
         (F.col("pages") - F.col("reachable")).cast("int").alias("orphans"), "dangling_cursor",
         (F.col("_ends") == 0).alias("cycle"))
-
-

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.catalog import HUBSPOT, SALESFORCE
 from keelson.functions import blank_to_null, page_label, parse_timestamp
-from keelson.operators.chains import walk_chains
+from keelson.operators.chains import longest_chain, successors, visit_chains, walk_chains
 from keelson.operators.marks import counted_loads, marks_from_records, plan_sync_window
 from keelson.operators.ranking import global_position
 from keelson.plans.crm_records import crm_pages, generic_records
@@ -255,3 +255,35 @@ def cursor_chain_audit(spark: SparkSession, base: str) -> DataFrame:
     pages = crm.unionByName(chat_pages).groupBy("service", "load_id", "chain", "page_no").agg(
         F.min("cursor").alias("cursor"), F.min("next_cursor").alias("next_cursor"))
     return walk_chains(pages, ["service", "load_id", "chain"])
+
+
+def paged_extract_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Replay extraction of every HubSpot run from its saved cursor over the captured pages.
+
+    The captured pages stand in for the source API: each run's chain is
+    walked from the page its saved ``after`` cursor points at (the first page
+    when there is none), by pointer doubling over the page index, and the
+    reached pages are emitted in the raw page envelope.
+    """
+    use_utc(spark)
+    keys = ["load_id", "chain"]
+    pages = read_raw(spark, base, "crm_pages").select(
+        "organisation_id", "load_id", F.col("object_name").alias("chain"), "page_no", "cursor", "next_cursor",
+        "body", "error", "fetched_at")
+    index = pages.groupBy(*keys, "page_no").agg(F.min("cursor").alias("cursor"),
+                                                F.min("next_cursor").alias("next_cursor"))
+    # The run is identified by its load id; its chain (object) is the one its pages carry.
+    runs = _runs(spark, base).filter(F.col("service") == HUBSPOT).groupBy("load_id").agg(
+        F.max(F.get_json_object("cursor", "$.after")).alias("saved"))
+    first = index.groupBy(*keys).agg(F.min("page_no").alias("first_page"))
+    at_saved = index.filter(F.col("cursor").isNotNull()).groupBy(*keys, F.col("cursor").alias("saved")).agg(
+        F.min("page_no").alias("saved_page"))
+    starts = first.join(runs, "load_id").join(at_saved, keys + ["saved"], "left").select(
+        *keys, F.coalesce("saved_page", "first_page").alias("page_no"))
+    visited = visit_chains(successors(index, keys).checkpoint(), starts, keys, longest_chain(index, keys))
+    # One captured copy per page: the latest fetch of it.
+    latest = pages.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*keys, "page_no").orderBy(F.col("fetched_at").desc(), F.col("body").desc_nulls_last())))
+    out = visited.join(latest.filter(F.col("_r") == 1), keys + ["page_no"])
+    return out.select("organisation_id", F.lit(HUBSPOT).alias("service"), "chain", "load_id", "page_no", "cursor",
+                      "next_cursor", "body", "error")
