@@ -33,6 +33,7 @@ def _direct(pages):
 
 
 def test_walk_matches_direct_walk(spark):
+    # Chains made up for the test: straight, dangling link, cycle, resumed, single page, self loop.
     pages = [
         ("straight", 0, None, "a"), ("straight", 1, "a", "b"), ("straight", 2, "b", None),
         ("dangling", 0, None, "a"), ("dangling", 1, "a", "zz"), ("dangling", 2, "q", None),

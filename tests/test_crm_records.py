@@ -21,6 +21,7 @@ def _page(org, load, page_no, at, results):
 
 def test_hubspot_typing_rejects_and_latest(spark):
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    # Pages made up for the test, dirty on purpose.
     rows = [
         _page("t1", "L1", 0, t1, [
             {"id": "1", "properties": {"name": "Acme", "employee_count": "12.9",
@@ -47,6 +48,7 @@ def test_hubspot_typing_rejects_and_latest(spark):
 
 
 def test_bulk_csv_quoting_and_types(spark):
+    # A CSV page made up for the test: quoted comma, doubled quotes and a line break in one field.
     csv_text = ('Id,Name,StageName,Amount,Probability,AccountId,CloseDate\n'
                 '006A,"Big, ""quoted""\nname",Won, 12.5 ,abc,001A,2026-03-04\n'
                 ',No id,Lost,1,2,001B,2026-03-04T05:06:07.000+0000\n'
