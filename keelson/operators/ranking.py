@@ -11,18 +11,22 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add a 1-based position in the total order ``order``.
 
     ``row_number()`` over an unpartitioned window moves every row into one
-    task. Instead the rows are range-partitioned by the order, ranked within
-    their range, and each range is offset by the sizes of the ranges before
-    it (a table with one row per range, broadcast back). ``order`` must be a
-    total order (end it with a unique column) for positions to be stable.
+    task. Instead the rows are range-partitioned by the order and sorted within
+    their range; a row's index inside its range comes from
+    ``monotonically_increasing_id`` (no second shuffle), and each range is
+    offset by the sizes of the ranges before it: a table with one row per
+    range, small by construction and broadcast back. ``order`` must be a total
+    order (end it with a unique column) for positions to be stable.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    pid = F.spark_partition_id()
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).select(
+        "*", pid.alias("_range"), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33))
+        .alias("_local"))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
     # One row per range: bounded by the partition count, safe to broadcast.
-    out = local.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
-    return out.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint")).drop(
+    out = ranged.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+    return out.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("bigint")).drop(
         "_range", "_local", "_offset")
