@@ -15,7 +15,8 @@ def build_session(master: str = "local[*]", app_name: str = "keelson", shuffle_p
     """Create (or reuse) a session with the settings the library expects.
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
-    Arrow for pandas UDFs, and no web UI.
+    Arrow for pandas UDFs, dynamic partition overwrite, RocksDB streaming
+    state, and no web UI.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +29,9 @@ def build_session(master: str = "local[*]", app_name: str = "keelson", shuffle_p
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Streaming state (message keys kept for all time) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
