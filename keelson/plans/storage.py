@@ -168,12 +168,10 @@ def view_integrity(spark: SparkSession, base: str) -> DataFrame:
                    "left").join(pipe_keys, (deals.organisation_id == pipe_keys.p_org)
                                 & (deals.pipeline == pipe_keys.p_id), "left")
     deal_checks = d.agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.lit(1)).alias("base_rows"),
+        F.count(F.lit(1)).alias("base_rows"),
         F.count_if(F.col("c_hit").isNull()).alias("company_misses"),
         F.count_if(F.col("p_hit").isNull()).alias("pipeline_misses"))
-    deal_checks = deal_checks.withColumn("rows", F.lit(None).cast("bigint")).join(
-        crm.deal_view(spark, base).agg(F.count(F.lit(1)).alias("view_rows"))).select(
-        F.col("view_rows").alias("rows"), "base_rows", "company_misses", "pipeline_misses")
+    deal_rows = crm.deal_view(spark, base).agg(F.count(F.lit(1)).alias("rows"))
 
     view = crm.client_360(spark, base)
     opps = latest_table(spark, base, SALESFORCE, "Opportunities")
@@ -202,7 +200,9 @@ def view_integrity(spark: SparkSession, base: str) -> DataFrame:
         stack = ", ".join(f"'{c}', cast({c} as bigint)" for c in checks)
         return df.selectExpr(f"'{view_name}' as view", f"stack({len(checks)}, {stack}) as (check, value)")
 
-    return (unpivot(deal_checks, "deal_view", ["rows", "base_rows", "company_misses", "pipeline_misses"])
+    # Each aggregate is one row; they are unpivoted and unioned, never joined to each other.
+    return (unpivot(deal_rows, "deal_view", ["rows"])
+            .unionByName(unpivot(deal_checks, "deal_view", ["base_rows", "company_misses", "pipeline_misses"]))
             .unionByName(unpivot(view_checks, "client_360", ["rows", "opportunities", "deal_rows"]))
             .unionByName(unpivot(opp_checks, "client_360", ["base_rows", "account_misses"]))
             .unionByName(unpivot(tl_checks, "compliance_timeline", ["rows", "channel_misses", "user_misses",

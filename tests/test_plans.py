@@ -42,3 +42,29 @@ def test_message_windows_share_one_shuffle(spark, small):
     exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
     keyed = [line for line in exchanges if "message_id" in line]
     assert len(keyed) == 1, exchanges
+
+
+def _read_only_jobs():
+    import inspect
+
+    from keelson.plans import runs, storage
+    skip = {"compact_table", "landing_inventory", "landing_preview", "register_views"}
+    for module in (crm, chat, runs, storage):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "base"] and not name.startswith("_") \
+                    and name not in skip:
+                yield name, fn
+
+
+def test_no_cartesian_products_or_row_udfs_anywhere(spark, small):
+    checked = 0
+    for name, fn in _read_only_jobs():
+        if name in ("cursor_chain_audit", "paged_extract_replay"):
+            continue  # these checkpoint while planning; covered by their own tests
+        plan = _plan(fn(spark, small))
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
+        assert "BatchEvalPython" not in plan, name
+        checked += 1
+    assert checked > 50
