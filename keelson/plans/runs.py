@@ -9,7 +9,7 @@ from keelson.catalog import HUBSPOT, SALESFORCE
 from keelson.functions import blank_to_null, page_label, parse_timestamp
 from keelson.operators.chains import longest_chain, successors, visit_chains, walk_chains
 from keelson.operators.marks import counted_loads, marks_from_records, plan_sync_window
-from keelson.operators.ranking import global_position
+from keelson.operators.ranking import global_position, position_within
 from keelson.plans.crm_records import crm_pages, generic_records
 from keelson.session import use_utc
 from keelson.sources.crm_pages import LIST_PAGE_SCHEMA
@@ -58,9 +58,9 @@ def audit_trail(spark: SparkSession, base: str, load_id: str | None = None) -> D
     ev = read_raw(spark, base, "run_events")
     if load_id is not None:
         ev = ev.filter(F.col("load_id") == F.lit(load_id))
-    w = Window.partitionBy("load_id").orderBy(F.col("created_at").asc(), F.col("event_id").asc())
-    return ev.withColumn("position", F.row_number().over(w).cast("bigint")).select(
-        "load_id", "position", "event_id", "event", "detail", "created_at")
+    # Positions within a run are computed by range pieces, so one enormous run is not one task's sort.
+    ranked = position_within(ev, ["load_id"], [F.col("created_at").asc(), F.col("event_id").asc()])
+    return ranked.select("load_id", "position", "event_id", "event", "detail", "created_at")
 
 
 def failed_runs(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import compare
 from keelson.catalog import HUBSPOT, SALESFORCE
-from keelson.operators.ranking import global_position
+from keelson.operators.ranking import global_position, position_within
 from keelson.plans import chat, storage, sync
 from keelson.plans.crm_records import latest_table
 from keelson.sinks import Store, empty_if_missing
@@ -108,3 +108,16 @@ def test_failing_chain_is_isolated_per_tenant(spark, small, warehouse, monkeypat
     assert all(v == "COMPLETED" for k, v in deals.items() if k[1] != "00000")
     assert all(v == "COMPLETED" for k, v in outcomes.items() if k[2] != "Deals" or k[0] != HUBSPOT)
     assert len([k for k in outcomes if k[2] != "Deals" or k[0] != HUBSPOT]) == 17
+
+
+def test_position_within_equals_row_number_with_a_huge_group(spark):
+    from pyspark.sql import Window
+    # one group holds most rows, so it spans several ranges
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 13).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 500).alias("k"), F.col("id").alias("u"))
+    order = [F.col("k").asc(), F.col("u").asc()]
+    got = {(r.u, r.position) for r in position_within(df, ["g"], order, partitions=6).collect()}
+    want = {(r.u, r.p) for r in df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+            .collect()}
+    assert got == want
