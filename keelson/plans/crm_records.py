@@ -60,6 +60,21 @@ def typed_records(spark: SparkSession, base: str, obj: CrmObject, distinct: bool
     return salesforce_records(spark, base, obj.name, distinct, tenant)
 
 
+def object_pages(spark: SparkSession, base: str, obj: CrmObject, distinct: bool = True,
+                 tenant: str | None = None) -> DataFrame:
+    """The captured pages of one object (JSON list pages or CSV pages, by service)."""
+    if obj.service == HUBSPOT:
+        return crm_pages(spark, base, obj.name, distinct, tenant)
+    return bulk_pages(spark, base, obj.name, distinct, tenant)
+
+
+def records_of_pages(pages: DataFrame, obj: CrmObject) -> DataFrame:
+    """Typed records of one object from its captured pages, with lineage and ``reason``."""
+    if obj.service == HUBSPOT:
+        return type_hubspot_records(list_page_records(pages), obj)
+    return type_salesforce_records(bulk_page_records(pages), obj)
+
+
 def latest_table(spark: SparkSession, base: str, service: str, object_name: str) -> DataFrame:
     """The keyed table after all loads: one row per ``(organisation_id, id)``, last loaded wins.
 

@@ -8,6 +8,8 @@ import os
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "keelson.warehouse.dir"
+# Version of the stored table layout; a layout change gets a new root instead of mixing with old files.
+STORE_LAYOUT_VERSION = 3
 
 
 def build_session(master: str = "local[*]", app_name: str = "keelson", shuffle_partitions: int = 8,
@@ -69,4 +71,4 @@ def dataset_root(spark: SparkSession, input_dir: str) -> str:
     same input overwrites its own partitions instead of adding copies.
     """
     digest = hashlib.sha1(os.path.abspath(input_dir).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/warehouse-{digest}"
+    return f"{shared_root(spark)}/warehouse-v{STORE_LAYOUT_VERSION}-{digest}"

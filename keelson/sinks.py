@@ -34,8 +34,14 @@ class Store:
     def dead_letters(self, service: str, name: str) -> str:
         return f"{self.root}/dead_letter/{service}/{name.lower()}"
 
-    def ledger(self) -> str:
-        return f"{self.root}/ledger/loads"
+    def ledger(self, service: str | None = None, name: str | None = None) -> str:
+        """The load ledger, or one object's part of it (so a sync lists only its own loads)."""
+        path = f"{self.root}/ledger/loads"
+        if service is not None:
+            path += f"/service={service}"
+            if name is not None:
+                path += f"/object_name={name}"
+        return path
 
     def chain_outcomes(self) -> str:
         return f"{self.root}/ledger/chains"

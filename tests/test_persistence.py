@@ -30,8 +30,9 @@ def test_hubspot_sync_replay_is_idempotent(spark, small, warehouse):
     assert again == first
     assert spark.read.parquet(store.table("bronze_hubspot_deals")).count() == stored
     assert empty_if_missing(spark, store.dead_letters(HUBSPOT, "Deals"), sync.DEAD_LETTER_DDL).count() == dead
-    ledger = spark.read.parquet(store.ledger())
-    assert ledger.count() == ledger.select("load_id").distinct().count()
+    ledger = spark.read.schema(sync.LEDGER_DDL).parquet(store.ledger())
+    assert ledger.count() == ledger.select("load_id").distinct().count() > 0
+    assert ledger.filter((F.col("service") != HUBSPOT) | (F.col("object_name") != "Deals")).count() == 0
     assert first == compare.spark_rows(latest_table(spark, small, HUBSPOT, "Deals"))[1]
 
 
@@ -121,3 +122,20 @@ def test_position_within_equals_row_number_with_a_huge_group(spark):
     want = {(r.u, r.p) for r in df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
             .collect()}
     assert got == want
+
+
+def test_second_sync_skips_completed_loads(spark, small, warehouse):
+    first = compare.spark_rows(sync.hubspot_object_sync(spark, small, "Companies"))[1]
+    store = Store.for_input(spark, small)
+    ledger = spark.read.schema(sync.LEDGER_DDL).parquet(store.ledger())
+    stamps = {r.load_id: r.loaded_at for r in ledger.collect()}
+    marks = sorted(tuple(r) for r in spark.read.schema(sync.MARK_DDL).parquet(store.marks(HUBSPOT)).collect())
+    again = compare.spark_rows(sync.hubspot_object_sync(spark, small, "Companies"))[1]
+    assert again == first
+    # no load was processed again: every ledger row keeps its first stamp
+    assert {r.load_id: r.loaded_at for r in spark.read.schema(sync.LEDGER_DDL).parquet(store.ledger()).collect()} \
+        == stamps
+    forced = compare.spark_rows(sync.sync_crm_object(spark, small, HUBSPOT, "Companies", reprocess=True))[1]
+    assert forced == first
+    after = sorted(tuple(r) for r in spark.read.schema(sync.MARK_DDL).parquet(store.marks(HUBSPOT)).collect())
+    assert after == marks
