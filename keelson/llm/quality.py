@@ -31,8 +31,6 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     measured = docs.withColumns({
         "_words": F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, WORD_BREAK)),
         "_lines": lines,
-        "word_chars": F.length(F.translate(text, SPACE, "")).cast("bigint"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("bigint"),
     })
     # Equal windows meet when sorted by their hash; each is kept with its position.
     windows = F.transform("_words", lambda word, k: F.struct(
@@ -46,11 +44,16 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # A window adds three words, or as many as lie before the next repeated window.
     covered = F.aggregate(F.transform("_at", lambda at, k: F.least(F.lit(3), F.coalesce(F.get("_at", k + 1) - at, F.lit(3)))),
                           F.lit(0), lambda total, n: total + n)
-    return measured.withColumns({
-        "n_words": F.size("_words").cast("bigint"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
-        "n_repeat_words": covered.cast("bigint"),
-    }).drop("_words", "_lines", "_windows", "_at")
+    measures = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.translate(text, SPACE, "")),
+        "n_symbols": F.length(text) - F.length(F.translate(text, "#*$%&|<>", "")),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": covered,
+    }
+    # Through a generator no later filter is pushed, which would compute the arrays again for each of their elements.
+    row = F.array(F.struct(*(value.cast("bigint").alias(name) for name, value in measures.items())))
+    return measured.select(*(c for c in docs.columns if c not in measures), F.inline_outer(row))
 
 
 def too_short_or_repetitive() -> Column:
