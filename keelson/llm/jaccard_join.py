@@ -101,8 +101,13 @@ def _rare_shingles(docs: DataFrame, length: int, counts: np.ndarray, percent: in
     return docs.mapInArrow(run, "shingle bigint, print bigint")
 
 
-def _named_sets(docs: DataFrame, length: int, prints: DataFrame) -> DataFrame:
-    """``print, shingles`` of the sets whose fingerprints are in ``prints``, and of few others."""
+def _quarter(shingles: np.ndarray) -> np.ndarray:
+    """A quarter of all possible shingles, in half of their bits: what a set has of it bounds its similarity from above."""
+    return np.unique((shingles[shingles & np.uint64(3) == 0] >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+
+
+def _named_sets(docs: DataFrame, length: int, prints: DataFrame, quarter: bool = False) -> DataFrame:
+    """``print, n, shingles`` of the sets whose fingerprints are in ``prints``, and of few others; ``n`` is the full size."""
     place = F.pmod("print", F.lit(FILTER_BITS))
     # A bitmap of fixed size tells tasks which sets are wanted; where two share a bit, a later join drops the one too many.
     parts = (prints.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
@@ -118,14 +123,18 @@ def _named_sets(docs: DataFrame, length: int, prints: DataFrame) -> DataFrame:
         done: set[int] = set()
         for batch in batches:
             found: dict[int, np.ndarray] = {}
+            sizes: list[int] = []
             for shingles in shingle_sets(batch.column(1), length):
                 name = _print_of(shingles)
-                if len(shingles) and name not in done and _is_set(shared.value, name % FILTER_BITS):
-                    found[name] = shingles.view(np.int64)
+                if len(shingles) and name not in done and name not in found and _is_set(shared.value, name % FILTER_BITS):
+                    found[name] = _quarter(shingles) if quarter else shingles.view(np.int64)
+                    sizes.append(len(shingles))
             done = found.keys() | (done if len(done) < 1_000_000 else set())
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["print", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(sizes, pa.int64()), pa.array(list(found.values()), kind)],
+                                             ["print", "n", "shingles"])
 
-    return docs.mapInArrow(run, "print bigint, shingles array<bigint>")
+    kind = pa.list_(pa.int32() if quarter else pa.int64())
+    return docs.mapInArrow(run, f"print bigint, n bigint, shingles array<{'int' if quarter else 'bigint'}>").dropDuplicates(["print"])
 
 
 def _is_set(bits: np.ndarray, place: int) -> bool:
@@ -134,6 +143,32 @@ def _is_set(bits: np.ndarray, place: int) -> bool:
     return bool(bits[at >> 3] >> (at & 7) & 1)
 
 
+def with_partner(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of a region could be similar to another one, judged by their quarters.
+
+    Similar sets differ in few shingles, so their quarters do not differ in more.
+    """
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    quarters = np.array([len(s) for s in sets])
+    ends = np.cumsum(quarters)
+    marks = np.zeros(len(numbers) + 1, np.int64)
+    found = np.zeros(len(sets), bool)
+    for k in range(len(sets)):
+        if found[k]:
+            continue
+        own = numbers[ends[k] - quarters[k]:ends[k]]
+        marks[own] = 1
+        running = np.append(0, np.cumsum(marks[numbers]))
+        marks[own] = 0
+        differ = quarters + quarters[k] - 2 * (running[ends] - running[ends - quarters])
+        total = sizes + sizes[k]
+        possible = ((100 + percent) * differ <= (100 - percent) * total) & (100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k]))
+        possible[k] = False
+        found |= possible
+        found[k] = possible.any()
+    return found
+
+
 def join_region(names: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a region, each link between two similar sets."""
     links: list[tuple[int, int]] = []
@@ -205,7 +240,19 @@ def similar_groups(docs: DataFrame, percent: int = 80, length: int = 5, id_col:
     met = rare.withColumn("region", pivot).where("print != region").select("region", "print").distinct()
     met = written(met, "regions")
     members = met.union(met.select("region", F.col("region").alias("print")).distinct())
-    sets = written(_named_sets(docs, length, members.select("print")).dropDuplicates(["print"]), "shingles")
+    sizes = members.groupBy("region").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > largest_region).select("region")
+
+    def mark(region: pa.Table) -> pa.Table:
+        lists = region.column("shingles").combine_chunks()
+        parts = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        return region.select(["region", "print"]).filter(pa.array(with_partner(region.column("n").to_numpy(), parts, percent)))
+
+    # Most documents share a rare shingle by chance. Small parts of their sets suffice to leave them out.
+    small = members.join(large, "region", "left_anti").join(_named_sets(docs, length, members.select("print"), quarter=True), "print")
+    small = small.select("region", "print", "n", "shingles").groupBy("region").applyInArrow(mark, "region bigint, print bigint")
+    members = written(small.union(members.join(large, "region").select("region", "print")), "regions")
+    sets = written(_named_sets(docs, length, members.select("print")).drop("n"), "shingles")
 
     links, before = spark.createDataFrame([], "a bigint, b bigint"), None
     while True:
