@@ -19,18 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keelson.llm.pieces import Memo, Splitter, in_groups
+from keelson.llm.pieces import Memo, Splitter, byte_alphabet, in_groups
 
 RESULT = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
-def byte_alphabet() -> dict[str, int]:
-    """Bytes by the printable character that stands for each in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 class PrefixTrie:
     """Encodes distinct words of a byte-level vocabulary."""
 

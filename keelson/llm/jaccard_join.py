@@ -101,12 +101,12 @@ def _rare_shingles(docs: DataFrame, length: int, counts: np.ndarray, percent: in
     return docs.mapInArrow(run, "shingle bigint, print bigint")
 
 
-def _quarter(shingles: np.ndarray) -> np.ndarray:
-    """A quarter of all possible shingles, in half of their bits: what a set has of it bounds its similarity from above."""
-    return np.unique((shingles[shingles & np.uint64(3) == 0] >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+def _part(shingles: np.ndarray, one_in: int) -> np.ndarray:
+    """One in so many of all possible shingles, in half of their bits: what a set has of them bounds its similarity from above."""
+    return np.unique((shingles[shingles & np.uint64(one_in - 1) == 0] >> np.uint64(32)).astype(np.uint32)).view(np.int32)
 
 
-def _named_sets(docs: DataFrame, length: int, prints: DataFrame, quarter: bool = False) -> DataFrame:
+def _named_sets(docs: DataFrame, length: int, prints: DataFrame, one_in: int = 1) -> DataFrame:
     """``print, n, shingles`` of the sets whose fingerprints are in ``prints``, and of few others; ``n`` is the full size."""
     place = F.pmod("print", F.lit(FILTER_BITS))
     # A bitmap of fixed size tells tasks which sets are wanted; where two share a bit, a later join drops the one too many.
@@ -127,14 +127,14 @@ def _named_sets(docs: DataFrame, length: int, prints: DataFrame, quarter: bool =
             for shingles in shingle_sets(batch.column(1), length):
                 name = _print_of(shingles)
                 if len(shingles) and name not in done and name not in found and _is_set(shared.value, name % FILTER_BITS):
-                    found[name] = _quarter(shingles) if quarter else shingles.view(np.int64)
+                    found[name] = _part(shingles, one_in) if one_in > 1 else shingles.view(np.int64)
                     sizes.append(len(shingles))
             done = found.keys() | (done if len(done) < 1_000_000 else set())
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(sizes, pa.int64()), pa.array(list(found.values()), kind)],
                                              ["print", "n", "shingles"])
 
-    kind = pa.list_(pa.int32() if quarter else pa.int64())
-    return docs.mapInArrow(run, f"print bigint, n bigint, shingles array<{'int' if quarter else 'bigint'}>").dropDuplicates(["print"])
+    kind = pa.list_(pa.int32() if one_in > 1 else pa.int64())
+    return docs.mapInArrow(run, f"print bigint, n bigint, shingles array<{'int' if one_in > 1 else 'bigint'}>").dropDuplicates(["print"])
 
 
 def _is_set(bits: np.ndarray, place: int) -> bool:
@@ -144,23 +144,23 @@ def _is_set(bits: np.ndarray, place: int) -> bool:
 
 
 def with_partner(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets of a region could be similar to another one, judged by their quarters.
+    """Which sets of a region could be similar to another one, judged by parts of them.
 
-    Similar sets differ in few shingles, so their quarters do not differ in more.
+    Similar sets differ in few shingles, so no part of them differs in more.
     """
     numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    quarters = np.array([len(s) for s in sets])
-    ends = np.cumsum(quarters)
+    parts = np.array([len(s) for s in sets])
+    ends = np.cumsum(parts)
     marks = np.zeros(len(numbers) + 1, np.int64)
     found = np.zeros(len(sets), bool)
     for k in range(len(sets)):
         if found[k]:
             continue
-        own = numbers[ends[k] - quarters[k]:ends[k]]
+        own = numbers[ends[k] - parts[k]:ends[k]]
         marks[own] = 1
         running = np.append(0, np.cumsum(marks[numbers]))
         marks[own] = 0
-        differ = quarters + quarters[k] - 2 * (running[ends] - running[ends - quarters])
+        differ = parts + parts[k] - 2 * (running[ends] - running[ends - parts])
         total = sizes + sizes[k]
         possible = ((100 + percent) * differ <= (100 - percent) * total) & (100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k]))
         possible[k] = False
@@ -248,8 +248,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, length: int = 5, id_col:
         parts = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
         return region.select(["region", "print"]).filter(pa.array(with_partner(region.column("n").to_numpy(), parts, percent)))
 
-    # Most documents share a rare shingle by chance. Small parts of their sets suffice to leave them out.
-    small = members.join(large, "region", "left_anti").join(_named_sets(docs, length, members.select("print"), quarter=True), "print")
+    # Most documents share a rare shingle by chance. Parts of their sets suffice to leave them out, if larger
+    # than the share in which similar sets may differ.
+    one_in = 8 if percent >= 85 else 4
+    small = members.join(large, "region", "left_anti").join(_named_sets(docs, length, members.select("print"), one_in=one_in), "print")
     small = small.select("region", "print", "n", "shingles").groupBy("region").applyInArrow(mark, "region bigint, print bigint")
     members = written(small.union(members.join(large, "region").select("region", "print")), "regions")
     sets = written(_named_sets(docs, length, members.select("print")).drop("n"), "shingles")

@@ -22,6 +22,17 @@ SPACED_PIECES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 BARE_PIECES = re.compile(f"[^{WHITE}]+")
 
 
+# Latin letters that lower case and composition leave one letter, after at most one space, and common punctuation after them.
+LATIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,!?;:]*)")
+
+
+def byte_alphabet() -> dict[str, int]:
+    """Bytes by the printable character that stands for each in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
+
+
 class Memo(dict):
     """A dictionary that computes missing values and starts afresh when full, so its memory stays bounded."""
 
@@ -92,9 +103,24 @@ class PieceEncoder:
         self.dtype = np.dtype(dtype)
         self.splitter = Splitter(self.tokenizer)
         self.memo = Memo(self._encode_piece)
+        self.words = Memo(self._encode_word)
+        self.model = self.tokenizer.model
+        self.char_of = {byte: char for char, byte in byte_alphabet().items()}
 
     def _encode_piece(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(self.splitter.text_of(piece), add_special_tokens=False).ids, self.dtype).tobytes()
+        text = self.splitter.text_of(piece)
+        simple = LATIN_WORD.fullmatch(text)
+        if simple:
+            # A word and the punctuation after it are encoded apart in any case, and each meets many others.
+            word, marks = simple.groups()
+            return self.words[word] + self.words[marks] if marks else self.words[word]
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a simple word or of punctuation, straight from the merging model."""
+        word = word if self.splitter.spaced else word.lower()
+        tokens = self.model.tokenize("".join(map(self.char_of.__getitem__, word.encode())))
+        return np.array([t.id for t in tokens], self.dtype).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of the whole text; a null text is empty."""
