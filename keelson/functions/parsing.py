@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Longest run of digits read as epoch milliseconds that still fits a microsecond timestamp.
 MAX_EPOCH_MILLIS_DIGITS = 15
+# A date, optionally with a time of day and an offset; a time alone or a month is no point in time.
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+# Seconds from which on a date lies beyond the year 9999.
+END_OF_DATES = 253_402_300_800
 
 
 def _col(c) -> Column:
@@ -59,12 +63,19 @@ def parse_timestamp(c) -> Column:
     """
     t = strip_whitespace(c)
     digits = t.rlike(r"^[0-9]+$")
-    epoch = F.when(t.rlike(rf"^[0-9]{{1,{MAX_EPOCH_MILLIS_DIGITS}}}$"),
-                   F.timestamp_millis(t.try_cast("bigint")))
-    iso = F.when(~digits, t.try_cast("timestamp"))
+    number = F.regexp_replace(t, r"^0+(?=[0-9])", "")
+    epoch = F.when(number.rlike(rf"^[0-9]{{1,{MAX_EPOCH_MILLIS_DIGITS}}}$"),
+                   F.timestamp_millis(number.try_cast("bigint")))
+    iso = F.when(t.rlike(ISO_TEXT), t.try_cast("timestamp"))
     return F.date_trunc("millisecond", F.when(digits, epoch).otherwise(iso)).cast("timestamp")
 
 
 def slack_ts_decimal(c) -> Column:
     """A chat timestamp ``seconds.micros`` as an exact decimal, for numeric ordering."""
     return strip_whitespace(c).try_cast("decimal(20,6)")
+
+
+def day_of_seconds(c) -> Column:
+    """The UTC day of an epoch time in seconds; NULL when it is negative or beyond the calendar."""
+    c = _col(c)
+    return F.to_date(F.timestamp_seconds(F.when((c >= 0) & (c < END_OF_DATES), c)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import message_id, slack_ts_decimal
+from keelson.functions.parsing import day_of_seconds
 from keelson.operators import messages as msg
 from keelson.operators.views import compliance_timeline as timeline_view
 from keelson.session import use_utc
@@ -117,7 +118,7 @@ def recent_messages(spark: SparkSession, base: str, tenant: str = "org-main", k:
 def channel_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per tenant, channel and message day: messages, replies, authors, attachments and reactions."""
     tl = compliance_timeline(spark, base)
-    day = F.to_date(F.timestamp_seconds(slack_ts_decimal(F.col("message_ts"))))
+    day = day_of_seconds(slack_ts_decimal(F.col("message_ts")))
     return tl.groupBy("organisation_id", "channel_id", day.alias("day")).agg(
         F.first("channel_name", ignorenulls=True).alias("channel_name"),
         F.count(F.lit(1)).alias("messages"),

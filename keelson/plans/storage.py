@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.catalog import HUBSPOT, SALESFORCE, all_crm_objects, crm_object
@@ -13,7 +13,7 @@ from keelson.plans import chat, crm
 from keelson.plans.crm_records import generic_records, latest_table
 from keelson.plans.sync import chat_history_backfill, hubspot_object_sync, salesforce_object_sync
 from keelson.session import use_utc
-from keelson.sinks import Store, path_exists, read_table
+from keelson.sinks import Store, read_table
 
 DEALS = crm_object(HUBSPOT, "Deals")
 STORED_LINEAGE_DDL = "object_name string, fetched_at timestamp, page_no int, position int, load_id string"
@@ -41,8 +41,7 @@ def compact_table(spark: SparkSession, base: str) -> DataFrame:
     """Compact the stored Deals table (written by the Deals sync) and read the copy back without lineage."""
     use_utc(spark)
     store = Store.for_input(spark, base)
-    if not path_exists(spark, store.table(DEALS.table)):
-        hubspot_object_sync(spark, base, "Deals")
+    hubspot_object_sync(spark, base, "Deals")  # new and changed loads only
     out = compact_crm_table(spark, store, DEALS)
     return read_table(spark, out, f"{DEALS.ddl()}, {STORED_LINEAGE_DDL}").select(*DEALS.column_names)
 
@@ -213,12 +212,10 @@ def view_integrity(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- landed files
 
 def _ensure_landed(spark, base, store):
-    if not path_exists(spark, store.landing(HUBSPOT, "Deals")):
-        hubspot_object_sync(spark, base)
-    if not path_exists(spark, store.landing(SALESFORCE, "Opportunities")):
-        salesforce_object_sync(spark, base)
-    if not path_exists(spark, store.landing("slack", "messages")):
-        chat_history_backfill(spark, base)
+    """Bring the landed files up to date with the captured pages."""
+    hubspot_object_sync(spark, base)
+    salesforce_object_sync(spark, base)
+    chat_history_backfill(spark, base)
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -265,12 +262,12 @@ LANDED_DATASETS = {
 
 
 def landing_preview(spark: SparkSession, base: str, limit: int = 5) -> DataFrame:
-    """Per landed file: format, size, row count, columns and its first rows (default 5, at most 50).
+    """Per landed file: format, size, row count, columns and its first rows (default 5).
 
     Row counts and previews are computed per file from the ``_metadata``
     column in one distributed aggregation per dataset.
     """
-    limit = max(0, min(int(limit), 50))
+    limit = max(0, int(limit))
     store = Store.for_input(spark, base)
     _ensure_landed(spark, base, store)
     parts = []
@@ -280,14 +277,15 @@ def landing_preview(spark: SparkSession, base: str, limit: int = 5) -> DataFrame
         rows = df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
                          F.struct(*[F.col(c) for c in order]).alias("o"),
                          F.to_json(F.struct(*[F.col(c) for c in cols])).alias("j"))
-        per_file = rows.groupBy("path", "size").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.slice(F.transform(F.sort_array(F.collect_list(F.struct("o", "j"))), lambda s: s["j"]), 1,
-                    max(limit, 1)).alias("first_rows"))
+        # Only the first rows of a file are gathered; the others are just counted.
+        numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy("path").orderBy("o", "j")))
+        first = F.collect_list(F.when(F.col("n") <= limit, F.struct("n", "j")))
+        per_file = numbered.groupBy("path", "size").agg(
+            F.count(F.lit(1)).alias("row_count"), F.transform(F.sort_array(first), lambda s: s["j"]).alias("first_rows"))
         parts.append(per_file.select(
             "path", F.lit(fmt).alias("format"), "size", "row_count",
             F.array(*[F.lit(c) for c in cols]).alias("columns"),
-            (F.col("first_rows") if limit else F.array().cast("array<string>")).alias("first_rows")))
+            "first_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

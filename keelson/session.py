@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "keelson.warehouse.dir"
 # Version of the stored table layout; a layout change gets a new root instead of mixing with old files.
-STORE_LAYOUT_VERSION = 3
+STORE_LAYOUT_VERSION = 4
 
 
 def build_session(master: str = "local[*]", app_name: str = "keelson", shuffle_partitions: int = 8,
@@ -70,5 +69,7 @@ def dataset_root(spark: SparkSession, input_dir: str) -> str:
     Each input folder gets its own stable root, so re-running a job over the
     same input overwrites its own partitions instead of adding copies.
     """
-    digest = hashlib.sha1(os.path.abspath(input_dir).encode("utf-8")).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(input_dir)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    digest = hashlib.sha1(file_system.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/warehouse-v{STORE_LAYOUT_VERSION}-{digest}"

@@ -29,6 +29,7 @@ def _make_split_udf():
     def split_page(text):
         if text is None:
             return None
+        csv.field_size_limit(max(len(text), 131_072))  # a field can be as long as its page
         rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
         if not rows:
             return []
