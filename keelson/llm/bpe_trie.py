@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keelson.llm.pieces import Memo, Splitter, byte_alphabet, in_groups
+from keelson.llm.pieces import LATIN_WORD, Memo, Splitter, byte_alphabet, in_groups
 
 RESULT = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
@@ -112,22 +112,35 @@ class TrieEncoder:
         self.splitter = Splitter(self.tokenizer)
         self.trie = PrefixTrie(self.tokenizer)
         self.known: dict[str, str] = {}
+        self.words: dict[str, str] = {}
         self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         alphabet = byte_alphabet()
+        self.space = next(char for char, byte in alphabet.items() if byte == 32)
         self.bytes_of = {str(i): bytes(alphabet[c] for c in t) for t, i in self.trie.vocab.items()}
         self.bytes_of |= {str(i): t.encode() for t, i in self.added.items()}
 
+    def _words_in(self, text: str) -> list[str]:
+        """Words of a piece as the tokenizer splits it, in the vocabulary's alphabet."""
+        simple = LATIN_WORD.fullmatch(text)
+        if simple and text.isascii():
+            return [part.replace(" ", self.space) for part in simple.groups() if part]
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def encode(self, texts: list[str], most_known: int = 1_000_000) -> Iterator[str]:
         """The ids of each text, joined by commas."""
         split = [self.splitter.split(text) for text in texts]
         if len(self.known) > most_known:
             self.known = {}
         new = set().union(*split) - self.known.keys()
-        text_of, words_in = self.splitter.text_of, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        text_of = self.splitter.text_of
         added = {piece: self.added[text_of(piece)] for piece in new if text_of(piece) in self.added}
-        words_of = {piece: [w for w, _ in words_in(text_of(piece))] for piece in new if piece not in added}
-        ids = self.trie.encode({word for words in words_of.values() for word in words})
-        self.known |= {piece: ",".join(str(i) for w in words for i in ids[w]) for piece, words in words_of.items()}
+        words_of = {piece: self._words_in(text_of(piece)) for piece in new if piece not in added}
+        # Words outlast the texts in which they were first met, so each enters a trie once.
+        if len(self.words) > most_known:
+            self.words = {}
+        unmet = {word for words in words_of.values() for word in words} - self.words.keys()
+        self.words |= {word: ",".join(map(str, ids)) for word, ids in self.trie.encode(unmet).items()}
+        self.known |= {piece: ",".join(map(self.words.__getitem__, words)) for piece, words in words_of.items()}
         self.known |= {piece: str(i) for piece, i in added.items()}
         for pieces in split:
             yield ",".join(filter(None, map(self.known.__getitem__, pieces)))
