@@ -76,13 +76,18 @@ def _total_counts(described: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(docs: DataFrame, length: int, counts: np.ndarray, percent: int) -> DataFrame:
-    """``shingle, print`` of the rarest shingles of each set, as many as two similar sets cannot avoid to share."""
+    """The rarest shingles of each set, as many as two similar sets cannot avoid to share: ``shingle, print, n, most``.
+
+    All sets rank their shingles in one order. Two sets whose first common shingle
+    is this one have nothing in common before it, so beside a set of size ``n``
+    only sets of at most ``most`` shingles can still be similar.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            keys, prints, sizes = [], [], []
+            keys, prints, sizes, totals, limits = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), length):
                 name = _print_of(shingles)
                 if not len(shingles) or name in done:
@@ -95,10 +100,14 @@ def _rare_shingles(docs: DataFrame, length: int, counts: np.ndarray, percent: in
                 keys.append(shingles[rarest].view(np.int64))
                 prints.append(name)
                 sizes.append(n)
+                totals.append(len(shingles))
+                limits.append((len(shingles) - np.arange(n)) * (100 + percent) // percent - len(shingles))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(prints, np.int64), sizes))], ["shingle", "print"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(prints, np.int64), sizes)),
+                                                  pa.array(np.repeat(np.array(totals, np.int32), sizes)), pa.array(np.concatenate(limits).astype(np.int32))],
+                                                 ["shingle", "print", "n", "most"])
 
-    return docs.mapInArrow(run, "shingle bigint, print bigint")
+    return docs.mapInArrow(run, "shingle bigint, print bigint, n int, most int")
 
 
 def _part(shingles: np.ndarray, one_in: int) -> np.ndarray:
@@ -235,8 +244,12 @@ def similar_groups(docs: DataFrame, percent: int = 80, length: int = 5, id_col:
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     described = _describe(docs, length)
     rare = _rare_shingles(docs, length, _total_counts(described), percent)
-    # Of the sets that hold a rare shingle the smallest fingerprint is the pivot, so sets that share several mostly share one pivot.
-    pivot = F.min("print").over(Window.partitionBy("shingle"))
+    # The sets that hold a rare shingle are ranked by size. Where none so far reaches the next size, no similar pair lies across, and
+    # a new region starts. Its first set is the pivot; the order is the same everywhere, so sets that share several shingles mostly share one pivot.
+    by_size = Window.partitionBy("shingle").orderBy("n", "print")
+    reached = F.max("most").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    rare = rare.withColumn("starts", F.coalesce(reached < F.col("n"), F.lit(True)))
+    pivot = F.last(F.when(F.col("starts"), F.col("print")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
     met = rare.withColumn("region", pivot).where("print != region").select("region", "print").distinct()
     met = written(met, "regions")
     members = met.union(met.select("region", F.col("region").alias("print")).distinct())
