@@ -276,6 +276,30 @@ def chat_catch_up(spark: SparkSession, base: str) -> DataFrame:
                       F.col("a_mid").isNotNull().alias("also_delivered"))
 
 
+def lost_live_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Plain user messages that fetched pages show but neither the live feed nor the catch-up took in.
+
+    Only messages later than the channel's first accepted delivery count, as
+    earlier ones predate the feed. The last fetched copy of a message decides.
+    """
+    rows = history_rows(_messages(spark, base), ("backfill", "catchup")).withColumn(
+        "message_id", message_id(F.col("channel_id"), F.col("ts"))).withColumn("ts_dec", slack_ts_decimal(F.col("ts")))
+    last = F.max_by(F.struct("channel_id", "ts", "ts_dec", "thread_ts", "type", "subtype", "bot_id"),
+                    F.struct("fetched_at", "page_no", "row_no"))
+    stored = rows.groupBy(*msg.MESSAGE_KEY).agg(last.alias("m"), F.min("fetched_at").alias("first_fetched_at")).select(
+        *msg.MESSAGE_KEY, "m.*", "first_fetched_at")
+    live = accepted(spark, base)
+    feed = live.groupBy("organisation_id", "channel_id").agg(F.min("ts_dec").alias("feed_from"))
+    due = stored.join(feed, ["organisation_id", "channel_id"]).filter(
+        (F.col("type") == "message") & (F.coalesce("subtype", F.lit("")) == "") & (F.coalesce("bot_id", F.lit("")) == "")
+        & (F.col("ts_dec") > F.col("feed_from")))
+    taken = live.select(*msg.MESSAGE_KEY).unionByName(chat_catch_up(spark, base).select(*msg.MESSAGE_KEY))
+    return due.join(taken, msg.MESSAGE_KEY, "left_anti").select(
+        *msg.MESSAGE_KEY, "channel_id", F.col("ts").alias("message_ts"),
+        F.when((F.col("thread_ts") != "") & (F.col("thread_ts") != F.col("ts")), F.col("thread_ts")).alias("thread_ts"),
+        "first_fetched_at")
+
+
 def backlog_report(spark: SparkSession, base: str, processed_until: str = "2026-06-15 00:00:00") -> DataFrame:
     """Per tenant: live messages received but not yet ingested at ``processed_until``, and the marks."""
     cut = F.lit(processed_until).cast("timestamp")

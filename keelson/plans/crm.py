@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.catalog import HUBSPOT, SALESFORCE
+from keelson.catalog import HUBSPOT, SALESFORCE, crm_object
 from keelson.operators import views
-from keelson.operators.normalize import fill_defaults
-from keelson.plans.crm_records import all_typed_rejects, generic_records, latest_table
+from keelson.operators.latest import crm_load_order_desc, first_by
+from keelson.operators.normalize import fill_defaults, valid
+from keelson.plans.crm_records import all_typed_rejects, generic_records, latest_table, typed_records
 
 
 # ---------------------------------------------------------------- latest tables
@@ -184,3 +185,20 @@ def rejected_record_summary(spark: SparkSession, base: str) -> DataFrame:
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     )
+
+
+def deal_stage_history(spark: SparkSession, base: str) -> DataFrame:
+    """How each deal moved through its stages: one row per stay in a stage, with its start and end.
+
+    All loaded versions count, in order of their modification time; of versions
+    with one time the last loaded counts. A stage entered again is a new stay.
+    """
+    deal = ["organisation_id", "id"]
+    records = valid(typed_records(spark, base, crm_object(HUBSPOT, "Deals"), distinct=False)).filter(F.col("updated_at").isNotNull())
+    versions = first_by(records, [*deal, "updated_at"], crm_load_order_desc())
+    in_time = Window.partitionBy(*deal).orderBy("updated_at")
+    moved = F.lag(F.lit(True)).over(in_time).isNull() | ~F.col("stage").eqNullSafe(F.lag("stage").over(in_time))
+    stays = versions.withColumn("moved", moved.cast("int")).withColumn("stay_no", F.sum("moved").over(in_time).cast("int")).groupBy(*deal, "stay_no").agg(
+        F.first("stage").alias("stage"), F.min("updated_at").alias("entered_at"), F.count("*").alias("versions"), F.max_by("amount", "updated_at").alias("amount"))
+    left_at = F.lead("entered_at").over(Window.partitionBy(*deal).orderBy("stay_no"))
+    return stays.select("organisation_id", F.col("id").alias("deal_id"), "stay_no", "stage", "entered_at", left_at.alias("left_at"), "versions", "amount")

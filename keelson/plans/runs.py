@@ -110,6 +110,11 @@ def _marks(spark, base, honour_resets: bool) -> DataFrame:
     return marks_from_records(_page_updates(spark, base), loads)
 
 
+def current_marks(spark: SparkSession, base: str) -> DataFrame:
+    """The marks that the next sync starts from: those of completed loads since the last request to forget them."""
+    return _marks(spark, base, honour_resets=True)
+
+
 def high_water_marks(spark: SparkSession, base: str) -> DataFrame:
     """Newest record modification time per tenant and object over completed loads (rejects included)."""
     m = _marks(spark, base, honour_resets=False)

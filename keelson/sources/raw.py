@@ -47,6 +47,11 @@ RAW_SCHEMAS: dict[str, str] = {
     "mark_resets": (
         "service string, organisation_id string, object_name string, reset_at timestamp, requested_by string"
     ),
+    # One row per answer of a source API in the sync round in progress.
+    "source_pages": (
+        "answer_id bigint, load_id string, organisation_id string, service string, chain string, cursor string, "
+        "next_cursor string, answered_at timestamp, error string, body string"
+    ),
 }
 
 
