@@ -30,11 +30,12 @@ class PrefixTrie:
     def __init__(self, tokenizer: Tokenizer):
         model = json.loads(tokenizer.to_str())["model"]
         self.vocab = model["vocab"]
-        self.longest = max(map(len, self.vocab))
+        self.starts = {token[:k] for token in self.vocab for k in range(1, len(token) + 1)}
         self.rank = {(a, b): k for k, (a, b) in enumerate(model["merges"])}
         self.halves = {a + b: (a, b) for a, b in self.rank}
         self.neighbours = Memo(self._are_neighbours)
         self.edges = Memo(self._edge, most=200_000)
+        self.steps = Memo(self._step)
 
     def _edge(self, key: tuple[str, int]) -> list[tuple[str, float]]:
         """What stands at a token's left (0) or right (1) end while it is merged: each part and the rank that ends it."""
@@ -68,41 +69,53 @@ class PrefixTrie:
             else:
                 j += 1
 
+    def _step(self, key: tuple[str, str]) -> tuple[str, tuple[tuple[int, str], ...]]:
+        """Read one more character after an ending: the new ending and the tokens that end there, longest first.
+
+        An ending is the longest part before the place that some token starts
+        with. Every token that ends at a place is an end of it.
+        """
+        ending = key[0] + key[1]
+        ending = next(ending[k:] for k in range(len(ending)) if ending[k:] in self.starts)
+        ends = (ending[k:] for k in range(len(ending)))
+        return ending, tuple((len(token), token) for token in ends if token in self.vocab)
+
     def encode(self, words: set[str]) -> dict[str, list[int]]:
-        """Ids of each word. ``words`` are in the vocabulary's own alphabet."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for char in word:
-                node = node.setdefault(char, {})
-            node[""] = word
+        """Ids of each word. ``words`` are in the vocabulary's own alphabet.
+
+        Sorted words are the trie's leaves in depth-first order. The lists below
+        hold the path from the root to the last word; the next word keeps the
+        nodes that both share and adds its own.
+        """
+        steps, neighbours, vocab = self.steps, self.neighbours, self.vocab
         found: dict[str, list[int]] = {}
-        # Along the current path: the last token of the prefix of each depth.
-        last = [""]
-        todo = [(0, "", root)]
-        while todo:
-            depth, ending, node = todo.pop()
-            if depth:
-                del last[depth:]
-                last.append(self._last_token(ending, depth, last))
-            for char, below in node.items():
-                if char:
-                    todo.append((depth + 1, (ending + char)[-self.longest:], below))
-                else:
-                    ids, at = [], depth
-                    while at:
-                        ids.append(self.vocab[last[at]])
-                        at -= len(last[at])
-                    found[below] = ids[::-1]
+        # By depth: the ending there, and the last token of the prefix.
+        endings, last, before = [""], [""], ""
+        for word in sorted(words):
+            depth = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                depth += 1
+            del endings[depth + 1:], last[depth + 1:]
+            ending = endings[depth]
+            for char in word[depth:]:
+                depth += 1
+                ending, tokens = steps[ending, char]
+                for size, token in tokens:
+                    if neighbours[last[depth - size], token]:
+                        break
+                endings.append(ending)
+                last.append(token)
+            ids = []
+            while depth:
+                token = last[depth]
+                ids.append(vocab[token])
+                depth -= len(token)
+            found[word] = ids[::-1]
+            before = word
         return found
 
-    def _last_token(self, ending: str, depth: int, last: list[str]) -> str:
-        for start in range(len(ending)):
-            token = ending[start:]
-            if token in self.vocab and self.neighbours[last[depth - len(token)], token]:
-                return token
-        raise ValueError(f"no token ends {ending!r}")
-
 
 class TrieEncoder:
     """Encodes whole texts to ids written as decimal text, and decodes them."""
@@ -115,15 +128,15 @@ class TrieEncoder:
         self.words: dict[str, str] = {}
         self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         alphabet = byte_alphabet()
-        self.space = next(char for char, byte in alphabet.items() if byte == 32)
+        self.char_of = {byte: char for char, byte in alphabet.items()}
         self.bytes_of = {str(i): bytes(alphabet[c] for c in t) for t, i in self.trie.vocab.items()}
         self.bytes_of |= {str(i): t.encode() for t, i in self.added.items()}
 
     def _words_in(self, text: str) -> list[str]:
         """Words of a piece as the tokenizer splits it, in the vocabulary's alphabet."""
         simple = LATIN_WORD.fullmatch(text)
-        if simple and text.isascii():
-            return [part.replace(" ", self.space) for part in simple.groups() if part]
+        if simple:
+            return [part.encode().decode("latin-1").translate(self.char_of) for part in simple.groups() if part]
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def encode(self, texts: list[str], most_known: int = 1_000_000) -> Iterator[str]:
