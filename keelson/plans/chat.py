@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ from keelson.sources.deliveries import accepted_messages, classify_deliveries
 from keelson.sources.raw import read_raw
 
 SIGNING_SECRET_CONF = "keelson.chat.signingSecret"
-# Webhook signing secret of the captured workspaces (used when the session names none).
-DEFAULT_SIGNING_SECRET = "d1e5c0ffee2b7a9f4c3e6a0f1b2c3d4e"
+SIGNING_SECRET_VARIABLE = "CHAT_SIGNING_SECRET"
 
 
 def signing_secret(spark: SparkSession) -> bytes:
-    return spark.conf.get(SIGNING_SECRET_CONF, DEFAULT_SIGNING_SECRET).encode("utf-8")
+    """The workspaces' webhook key, from the session's settings or the environment; there is no default."""
+    secret = spark.conf.get(SIGNING_SECRET_CONF, None) or os.environ.get(SIGNING_SECRET_VARIABLE)
+    if not secret:
+        raise RuntimeError(f"webhooks cannot be verified: set {SIGNING_SECRET_CONF} or {SIGNING_SECRET_VARIABLE}")
+    return secret.encode("utf-8")
 
 
 def _messages(spark, base):
@@ -97,6 +102,23 @@ def compliance_timeline(spark: SparkSession, base: str) -> DataFrame:
         files_per_message(spark, base), reactions_per_message(spark, base))
 
 
+def conversation_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation as one document: the parent message and all replies in time order.
+
+    Messages whose time cannot be read come last. A conversation is exported
+    without its parent when only replies are stored.
+    """
+    fields = ["message_id", "message_ts", "user_id", "user_name", "text", "attached_files"]
+    seconds = slack_ts_decimal(F.col("message_ts"))
+    place = F.struct(seconds.isNull().alias("unreadable"), seconds.alias("seconds"), F.col("message_id"), F.struct(*fields).alias("message"))
+    root = F.coalesce(F.nullif("thread_ts", F.lit("")), "message_ts")
+    return compliance_timeline(spark, base).withColumn("root_ts", root).groupBy("organisation_id", "channel_id", "root_ts").agg(
+        F.max("channel_name").alias("channel_name"),
+        F.coalesce(F.bool_or(F.col("message_ts") == F.col("root_ts")), F.lit(False)).alias("parent_stored"),
+        F.count("*").alias("message_count"), F.sort_array(F.collect_set("user_id")).alias("participants"),
+        F.sort_array(F.collect_list(place))["message"].alias("messages"))
+
+
 # ---------------------------------------------------------------- timeline reports
 
 def message_kind_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import hashlib
 
-from keelson.plans.chat import DEFAULT_SIGNING_SECRET
+# The key that signed the captured deliveries; live workspaces have their own.
+CAPTURED_SIGNING_SECRET = "d1e5c0ffee2b7a9f4c3e6a0f1b2c3d4e"
 
 
 def _pads(secret: str) -> tuple[str, str]:
@@ -19,7 +20,7 @@ def _pads(secret: str) -> tuple[str, str]:
     return bytes(b ^ 0x36 for b in key).hex(), bytes(b ^ 0x5C for b in key).hex()
 
 
-_IPAD, _OPAD = _pads(DEFAULT_SIGNING_SECRET)
+_IPAD, _OPAD = _pads(CAPTURED_SIGNING_SECRET)
 _DEC = "TRY_CAST(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') AS DECIMAL(20,6))"
 
 

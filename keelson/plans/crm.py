@@ -119,6 +119,27 @@ def client_360_rollup(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("matched_deals", F.lit(0)).alias("matched_deals"), "hubspot_amount_total", "fan_out")
 
 
+def client_360_fan_out_by_name(spark: SparkSession, base: str) -> DataFrame:
+    """Per tenant and lower-cased company name, how many ``client_360`` rows the name produces.
+
+    The rows are counted from totals of each side, so the view, which grows with
+    their product, is never built.
+    """
+    deals = latest_table(spark, base, HUBSPOT, "Deals").groupBy("organisation_id", F.col("company_id").alias("id")).agg(F.count("*").alias("deals"))
+    opportunities = latest_table(spark, base, SALESFORCE, "Opportunities").groupBy(
+        "organisation_id", F.col("account_id").alias("id")).agg(F.count("*").alias("opportunities"))
+    key = ["organisation_id", F.lower("name").alias("name_key")]
+    # A company without deals still gives one row.
+    companies = latest_table(spark, base, HUBSPOT, "Companies").where("name is not null").join(deals, ["organisation_id", "id"], "left").groupBy(*key).agg(
+        F.count("*").alias("companies"), F.sum(F.coalesce("deals", F.lit(1))).alias("per_opportunity"))
+    accounts = latest_table(spark, base, SALESFORCE, "Accounts").where("name is not null").join(
+        opportunities, ["organisation_id", "id"], "left").groupBy(*key).agg(
+        F.count("*").alias("accounts"), F.coalesce(F.sum("opportunities"), F.lit(0)).alias("opportunities"))
+    found = companies.join(accounts, ["organisation_id", "name_key"], "left").fillna(0, ["accounts", "opportunities"])
+    return found.select("organisation_id", "name_key", "companies", "accounts", "opportunities",
+                        (F.col("opportunities") * F.col("per_opportunity")).alias("view_rows"))
+
+
 def ambiguous_company_names(spark: SparkSession, base: str) -> DataFrame:
     """Lower-cased company names held by several companies of one tenant, which fan out client_360."""
     companies = latest_table(spark, base, HUBSPOT, "Companies").filter(F.col("name").isNotNull())

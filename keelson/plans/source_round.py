@@ -7,12 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.catalog import HUBSPOT, HUBSPOT_OBJECTS, CrmObject
+from keelson.catalog import HUBSPOT, HUBSPOT_OBJECTS, SALESFORCE, CrmObject
 from keelson.operators.chains import longest_chain, successors, visit_chains
 from keelson.operators.latest import CRM_KEY, first_by
 from keelson.operators.marks import plan_sync_window
 from keelson.operators.normalize import rejected, type_hubspot_records, valid
-from keelson.plans.crm_records import latest_table
+from keelson.plans.crm_records import bulk_pages, generic_records, latest_table
 from keelson.plans.runs import current_marks
 from keelson.session import use_utc
 from keelson.sinks import Store, overwrite_partitions, replace_table
@@ -42,6 +42,38 @@ def reached_answers(answers: DataFrame) -> DataFrame:
     return reached.withColumnRenamed("page_no", "answer_id")
 
 
+def reached_crm_pages(spark: SparkSession, base: str) -> DataFrame:
+    """CRM pages of the round that a walk from each chain's first page reaches; an error page has no body."""
+    answers = source_answers(spark, base, HUBSPOT)
+    return answers.join(reached_answers(answers), [*CHAIN, "answer_id"], "left_semi").select(
+        "organisation_id", F.col("chain").alias("object_name"), "load_id", F.col("answer_id").alias("page_no"),
+        F.col("answered_at").alias("fetched_at"), "body").checkpoint()
+
+
+def deleted_at_source(spark: SparkSession, base: str) -> DataFrame:
+    """Stored CRM records that the source no longer holds, with the time they were last seen there.
+
+    HubSpot is compared with the round's full listing, Salesforce with the
+    newest completed extract. A tenant and object without one, or with a
+    listing that ends in an error, gives no rows, as absence proves nothing.
+    """
+    pages = reached_crm_pages(spark, base)
+    listed = pages.groupBy(*OBJECT).agg(F.bool_or(F.col("body").isNull()).alias("failed")).where("not failed").select(*OBJECT)
+    key = ["service", *OBJECT, "id"]
+    stored = generic_records(spark, base, HUBSPOT, distinct=False).where("reason is null").select(*key, "fetched_at", F.lit(False).alias("held"))
+    now = list_page_records(pages).select(F.lit(HUBSPOT).alias("service"), *OBJECT, "id", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(True).alias("held"))
+
+    completed = read_raw(spark, base, "load_runs").where("status = 'COMPLETED'").select("load_id", "created_at")
+    newest = bulk_pages(spark, base, distinct=False).select(*OBJECT, "load_id").distinct().join(completed, "load_id").groupBy(*OBJECT).agg(
+        F.max(F.struct("created_at", "load_id"))["load_id"].alias("newest"))
+    extracts = generic_records(spark, base, SALESFORCE, distinct=False).where("reason is null").join(newest, OBJECT)
+    extracts = extracts.select(*key, "fetched_at", (F.col("load_id") == F.col("newest")).alias("held"))
+
+    seen = stored.unionByName(now).join(listed, OBJECT, "left_semi").unionByName(extracts)
+    return seen.groupBy(*key).agg(F.max("fetched_at").alias("last_seen"), F.bool_or("held").alias("held")).where(
+        "not held and last_seen is not null").drop("held")
+
+
 def incremental_sync(spark: SparkSession, base: str, overlap_seconds: int = 60) -> DataFrame:
     """Run the next CRM sync and report it per tenant and object.
 
@@ -52,10 +84,7 @@ def incremental_sync(spark: SparkSession, base: str, overlap_seconds: int = 60)
     them are derived from the captured tables, so running again gives the same.
     """
     store = Store(f"{Store.for_input(spark, base).root}/next_round")
-    answers = source_answers(spark, base, HUBSPOT)
-    pages = answers.join(reached_answers(answers), [*CHAIN, "answer_id"], "left_semi").select(
-        "organisation_id", F.col("chain").alias("object_name"), "load_id", F.col("answer_id").alias("page_no"),
-        F.col("answered_at").alias("fetched_at"), "body").checkpoint()
+    pages = reached_crm_pages(spark, base)
     chains = pages.groupBy(*OBJECT).agg(F.bool_or(F.col("body").isNull()).alias("failed"))
     marks = current_marks(spark, base)
     plan = plan_sync_window(chains, marks, False, overlap_seconds).join(chains, OBJECT).join(
