@@ -13,8 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of at least 12 characters with a digit that stand alone.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.@-])(?=[A-Za-z_+/=-]{0,200}[0-9])[A-Za-z0-9_+/=-]{12,}(?![.@][A-Za-z0-9])"
+# Runs of at least 12 characters with a digit that stand alone. An equals sign can only end them; elsewhere it parts a name from its value.
+CANDIDATE = r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]{0,200}[0-9])(?:[A-Za-z0-9_+/-]{12,}=*|[A-Za-z0-9_+/-]{11}=+|[A-Za-z0-9_+/-]{10}==+)(?![.@][A-Za-z0-9])"
 # Names that secrets are assigned to.
 NAMED = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)[^A-Za-z0-9]{0,6}$"
 # Words that often occur in harmless identifiers.
