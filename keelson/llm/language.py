@@ -119,18 +119,19 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], passes: int = 3, rat
 
 
 def train(labelled: DataFrame, rows_per_language: int = 1000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Train on about ``rows_per_language`` rows of each language, chosen by a hash of their text.
+    """Train on about ``rows_per_language`` different texts of each language, chosen by their hash.
 
-    This bound keeps the training set small whatever the size of the table. Rows
-    without a language or a letter are left out; with no rows left the model
-    knows no language and answers ``und``.
+    This bound keeps the training set small whatever the size of the table, and
+    however often a text is repeated it counts once. Rows without a language or
+    a letter are left out; with no rows left the model knows no language and
+    answers ``und``.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    shares = {r.lang: min(1.0, rows_per_language / r.n) for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    shares = {r.lang: min(1.0, rows_per_language / r.n) for r in rows.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not shares:
         return LanguageModel([], np.ones(BUCKETS), np.zeros((BUCKETS + 1, 0)))
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = rows.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
