@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Runs of at least 12 characters with a digit that stand alone. An equals sign can only end them; elsewhere it parts a name from its value.
@@ -24,18 +24,14 @@ DICTIONARY = ("about account article build cache class config content count data
               "state string style system table test text time title type update upload user value version view").split()
 SAMPLE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|fixtures?|mocks?)([/_.-]|$)"
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "named", "assigned", "sample_path"]
-BEFORE = 40
+# A candidate and at least 40 characters before it, or all there are; a character can take two places.
+OCCURRENCE = rf"(?=({CANDIDATE}))(?<=(\A[\s\S]{{0,40}}|[\s\S]{{40,80}}))\1"
 
 
 def candidates(text: Column) -> Column:
-    """Distinct pattern matches of a text with the characters before their first occurrence."""
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-
-    def before(secret: Column) -> Column:
-        at = F.instr(text, secret)
-        return F.substring(text, F.greatest(at - BEFORE, F.lit(1)), F.least(at - 1, F.lit(BEFORE)))
-
-    return F.transform(found, lambda secret: F.struct(secret.alias("secret"), before(secret).alias("before")))
+    """Every pattern match of a text with the characters before it."""
+    secrets, before = (F.regexp_extract_all(text, F.lit(OCCURRENCE), F.lit(group)) for group in (1, 2))
+    return F.zip_with(secrets, before, lambda secret, before: F.struct(secret.alias("secret"), before.alias("before")))
 
 
 def features(secret: Column, before: Column, path: Column) -> Column:
@@ -90,25 +86,28 @@ def forest_score(model: RandomForestClassificationModel, values: Column) -> Colu
 def named_findings(docs: DataFrame, most_rows: int = 20_000, text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Findings labelled by their surroundings, for corpora without reviewed findings.
 
-    A string that is assigned to a name such as ``token`` or ``password`` counts
-    as a secret, any other as a false positive. About ``most_rows`` documents,
+    A string that its document assigns to a name such as ``token`` or ``password``
+    counts as a secret wherever it stands, any other as a false positive. About ``most_rows`` documents,
     chosen at random, are searched.
     """
     share = min(1.0, most_rows / max(1, docs.count()))
-    found = docs.sample(share, 3).select(F.col(path_col).cast("string").alias("path"), F.explode(candidates(F.col(text_col).cast("string"))).alias("c"))
-    return found.select("c.*", "path", (F.col("c.before").rlike(NAMED)).alias("is_secret"))
+    found = docs.sample(share, 3).withColumn("row", F.monotonically_increasing_id()).select("row", F.col(path_col).cast("string").alias("path"), F.explode(candidates(F.col(text_col).cast("string"))).alias("c"))
+    return found.select("row", "c.*", "path").select("secret", "before", "path", F.max(F.col("before").rlike(NAMED)).over(Window.partitionBy("row", "secret")).alias("is_secret"))
 
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel | None, least_score: float = 0.5, text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Add ``secrets``, an array of ``secret, score`` with every distinct secret of the whole text.
 
+    A string is judged wherever it stands, and its highest score counts.
     Null and empty texts have none. Without a model a candidate counts when it is
     assigned to a telling name. All other columns stay; one called ``secrets`` is replaced.
     """
     text, path = F.col(text_col).cast("string"), F.col(path_col).cast("string")
     described = F.transform(candidates(text), lambda c: F.struct(c["secret"].alias("secret"), features(c["secret"], c["before"], path).alias("f")))
     scored = F.transform(described, lambda c: F.struct(c["secret"].alias("secret"), (forest_score(model, c["f"]) if model else c["f"]["named"]).alias("score")))
-    found = F.filter(scored, lambda c: c["score"] >= least_score)
+    in_order = F.array_sort(F.filter(scored, lambda c: c["score"] >= least_score))
+    # The last of equal strings has the highest score. The array around the findings lets them be computed once.
+    found = F.transform(F.array(in_order), lambda all_: F.filter(all_, lambda c, k: F.coalesce(F.get(all_, k + 1)["secret"] != c["secret"], F.lit(True))))[0]
     return docs.withColumn("secrets", F.coalesce(found, F.array().cast("array<struct<secret:string,score:double>>")))
 
 
