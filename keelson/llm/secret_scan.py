@@ -8,17 +8,27 @@ is a single pass over the documents without a join.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Runs of at least 12 characters with a digit that stand alone. An equals sign can only end them; elsewhere it parts a name from its value.
-CANDIDATE = r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]{0,200}[0-9])(?:[A-Za-z0-9_+/-]{12,}=*|[A-Za-z0-9_+/-]{11}=+|[A-Za-z0-9_+/-]{10}==+)(?![.@][A-Za-z0-9])"
 # Names that secrets are assigned to.
-NAMED = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)[^A-Za-z0-9]{0,6}$"
-# Words that often occur in harmless identifiers.
-DICTIONARY = ("about account article build cache class config content count data date default document download error example "
+NAMES = r"(?i:token|secret|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)"
+NAMED = NAMES + r"[^A-Za-z0-9]{0,6}$"
+# Runs of at least 12 characters with a digit, whose parts may be joined by dots. An equals sign can only end them; elsewhere it parts a name from its value.
+RUN = r"(?<![A-Za-z0-9_+/@-])(?=[A-Za-z_+/.-]{0,200}+[0-9])[A-Za-z0-9_+/-][A-Za-z0-9_+/.-]{8,}[A-Za-z0-9_+/-]=*+(?<=[A-Za-z0-9_+/.=-]{12})"
+# Whatever stands in quotes after a telling name.
+QUOTED = "|".join(rf"(?<=[\s=:(,>]{q})(?<={NAMES}[^A-Za-z0-9]{{0,6}})(?:[^{q}\\\r\n]|\\.)++(?={q})" for q in "\"'`")
+# Whatever is assigned to a telling name without quotes, but neither a call nor a word after which a sentence goes on.
+ASSIGNED = (rf"(?<=[=:>\"'`]|[=:>][ \t]{{1,3}})(?<={NAMES}[^A-Za-z0-9]{{0,6}})(?![A-Za-z_.]+[(\[]|[A-Za-z]+[.,]?[ \t]+[A-Za-z])"
+            r"[^\s\"'`&<>=:,;()\[\]{}\\][^\s\"'`&<>]*(?<![.,:;)\]}\\])")
+# None of them starts inside a word, which is quick to see.
+CANDIDATE = f"(?<![A-Za-z0-9])(?:{QUOTED}|{ASSIGNED}|{RUN})"
+# Words that often occur in harmless identifiers and placeholders.
+DICTIONARY = ("password passwd secret token credential private access auth null none true false string required optional about account article build cache class config content count data date default document download error example "
               "file group home html http https image index item json label language link list local message model name number "
               "order page path post product public query release report request result section server service session source "
               "state string style system table test text time title type update upload user value version view").split()
@@ -47,7 +57,7 @@ def features(secret: Column, before: Column, path: Column) -> Column:
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
         "variety": F.size(F.array_distinct(F.split(secret, ""))) / length,
-        "dictionary": 1 - F.length(F.regexp_replace(F.lower(secret), "|".join(DICTIONARY), "")) / length,
+        "dictionary": 1 - F.length(F.regexp_replace(F.lower(secret), "|".join([*DICTIONARY, "[ _.-]"]), "")) / length,
         "named": before.rlike(NAMED).cast("double"),
         "assigned": before.rlike("[=:]\\s*[\"']?$").cast("double"),
         "sample_path": F.coalesce(path.rlike(SAMPLE_PATH).cast("double"), F.lit(0.0)),
@@ -55,18 +65,33 @@ def features(secret: Column, before: Column, path: Column) -> Column:
     return F.struct(*(F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES))
 
 
+def presumed_secret(values: Column) -> Column:
+    """Whether features speak for a secret: it has a telling name and is neither very short nor made of ordinary words."""
+    return (values["named"] == 1) & (values["length"] >= 4) & (values["dictionary"] < 1)
+
+
 def train(findings: DataFrame, trees: int = 15, depth: int = 5) -> RandomForestClassificationModel | None:
     """Train on labelled findings ``secret, before, path, is_secret``; None unless both labels occur.
 
     Each finding is seen twice, once without the words before it, so that the
-    forest also judges the string itself.
+    forest also judges the string itself. So that it knows rare forms of
+    passwords, named secrets are also shown as a short word and a short number,
+    and ordinary words are shown with a name as false positives.
     """
-    rows = findings.select(F.col("is_secret").cast("double").alias("label"), F.explode(F.array(F.col("before"), F.lit(""))).alias("before"), "secret", "path")
-    rows = rows.select("label", features(F.col("secret"), F.col("before"), F.col("path")).alias("f")).select("label", "f.*").where("label is not null").persist()
+    def described(rows: DataFrame) -> DataFrame:
+        rows = rows.select("label", F.explode(F.array(F.col("before"), F.lit(""))).alias("before"), "secret", "path")
+        return rows.select("label", features(F.col("secret"), F.col("before"), F.col("path")).alias("f")).select("label", "f.*").where("label is not null")
+
+    digest = F.sha1(F.col("secret").cast("binary"))
+    word, number = (F.substring(F.translate(digest, *letters), 1, 8) for letters in (("0123456789", "ghijklmnop"), ("abcdef", "012345")))
+    shown = F.when(F.col("is_secret").cast("boolean") & F.col("before").rlike(NAMED), F.array("secret", word, number)).otherwise(F.array("secret"))
+    rows = described(findings.select(F.col("is_secret").cast("double").alias("label"), F.explode(shown).alias("secret"), "before", "path")).persist()
     try:
         if rows.select("label").distinct().count() < 2:
             return None
-        return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
+        ordinary = findings.sparkSession.range(1).select(F.lit(0.0).alias("label"), F.explode(F.array(*map(F.lit, DICTIONARY))).alias("secret"), F.lit('password = "').alias("before"), F.lit("").alias("path"))
+        seen = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.unionByName(described(ordinary)))
+        return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(seen)
     finally:
         rows.unpersist()
 
@@ -87,24 +112,25 @@ def named_findings(docs: DataFrame, most_rows: int = 20_000, text_col: str = "te
     """Findings labelled by their surroundings, for corpora without reviewed findings.
 
     A string that its document assigns to a name such as ``token`` or ``password``
-    counts as a secret wherever it stands, any other as a false positive. About ``most_rows`` documents,
+    counts as a secret wherever it stands, any other as a false positive. Very
+    short values and ordinary words count as false positives too. About ``most_rows`` documents,
     chosen at random, are searched.
     """
     share = min(1.0, most_rows / max(1, docs.count()))
     found = docs.sample(share, 3).withColumn("row", F.monotonically_increasing_id()).select("row", F.col(path_col).cast("string").alias("path"), F.explode(candidates(F.col(text_col).cast("string"))).alias("c"))
-    return found.select("row", "c.*", "path").select("secret", "before", "path", F.max(F.col("before").rlike(NAMED)).over(Window.partitionBy("row", "secret")).alias("is_secret"))
+    found = found.select("row", "c.*", "path").withColumn("is_secret", presumed_secret(features(F.col("secret"), F.col("before"), F.col("path"))))
+    return found.select("secret", "before", "path", F.max("is_secret").over(Window.partitionBy("row", "secret")).alias("is_secret"))
 
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel | None, least_score: float = 0.5, text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Add ``secrets``, an array of ``secret, score`` with every distinct secret of the whole text.
 
     A string is judged wherever it stands, and its highest score counts.
-    Null and empty texts have none. Without a model a candidate counts when it is
-    assigned to a telling name. All other columns stay; one called ``secrets`` is replaced.
+    Null and empty texts have none. Without a model :func:`presumed_secret` decides. All other columns stay; one called ``secrets`` is replaced.
     """
     text, path = F.col(text_col).cast("string"), F.col(path_col).cast("string")
     described = F.transform(candidates(text), lambda c: F.struct(c["secret"].alias("secret"), features(c["secret"], c["before"], path).alias("f")))
-    scored = F.transform(described, lambda c: F.struct(c["secret"].alias("secret"), (forest_score(model, c["f"]) if model else c["f"]["named"]).alias("score")))
+    scored = F.transform(described, lambda c: F.struct(c["secret"].alias("secret"), (forest_score(model, c["f"]) if model else presumed_secret(c["f"]).cast("double")).alias("score")))
     in_order = F.array_sort(F.filter(scored, lambda c: c["score"] >= least_score))
     # The last of equal strings has the highest score. The array around the findings lets them be computed once.
     found = F.transform(F.array(in_order), lambda all_: F.filter(all_, lambda c, k: F.coalesce(F.get(all_, k + 1)["secret"] != c["secret"], F.lit(True))))[0]
@@ -112,7 +138,16 @@ def scan(docs: DataFrame, model: RandomForestClassificationModel | None, least_s
 
 
 def redact(scanned: DataFrame, mask: str = "[secret]", text_col: str = "text") -> DataFrame:
-    """Replace every secret that a scan found in the text by ``mask`` and drop ``secrets``."""
+    """Replace every secret that a scan found in the text by ``mask`` and drop ``secrets``.
+
+    Short secrets and plain words are replaced where they stand alone, not inside other words.
+    """
     longest_first = F.reverse(F.array_sort(F.transform("secrets", lambda s: F.struct(F.length(s["secret"]).alias("n"), s["secret"].alias("secret")))))
-    hidden = F.aggregate(longest_first, F.col(text_col).cast("string"), lambda text, s: F.replace(text, s["secret"], F.lit(mask)))
-    return scanned.withColumn(text_col, hidden).drop("secrets")
+
+    def hide(text: Column, s: Column) -> Column:
+        quoted = F.replace(s["secret"], F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+        alone = F.concat(F.lit("(?<![A-Za-z0-9])\\Q"), quoted, F.lit("\\E(?![A-Za-z0-9])"))
+        return F.when((s["n"] >= 12) & s["secret"].rlike("[0-9]"), F.replace(text, s["secret"], F.lit(mask))).otherwise(
+            F.regexp_replace(text, alone, F.lit(re.sub(r"([\\$])", r"\\\1", mask))))
+
+    return scanned.withColumn(text_col, F.aggregate(longest_first, F.col(text_col).cast("string"), hide)).drop("secrets")
