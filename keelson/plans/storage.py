@@ -11,9 +11,9 @@ from keelson.catalog import HUBSPOT, SALESFORCE, all_crm_objects, crm_object
 from keelson.operators.latest import latest_loaded
 from keelson.plans import chat, crm
 from keelson.plans.crm_records import generic_records, latest_table
-from keelson.plans.sync import chat_history_backfill, hubspot_object_sync, salesforce_object_sync
+from keelson.plans.sync import MESSAGE_LANDING_DDL, chat_history_backfill, hubspot_object_sync, salesforce_object_sync
 from keelson.session import use_utc
-from keelson.sinks import Store, read_table
+from keelson.sinks import Store, path_exists, read_table
 
 DEALS = crm_object(HUBSPOT, "Deals")
 STORED_LINEAGE_DDL = "object_name string, fetched_at timestamp, page_no int, position int, load_id string"
@@ -252,13 +252,12 @@ def landing_inventory(spark: SparkSession, base: str, prefix: str | None = None,
     return files
 
 
-LANDED_DATASETS = {
-    # (service, object): (format, declared schema of the landed rows, order of "first rows")
-    (HUBSPOT, "deals"): ("parquet", f"{DEALS.ddl()}, {STORED_LINEAGE_DDL}", ["fetched_at", "page_no", "position"]),
-    (SALESFORCE, "opportunities"): (
-        "json", f"{crm_object(SALESFORCE, 'Opportunities').ddl()}, {STORED_LINEAGE_DDL}",
-        ["fetched_at", "page_no", "position"]),
-}
+def landed_datasets(spark: SparkSession, store: Store) -> list[tuple[str, str, str, list[str]]]:
+    """Location, format, declared schema and order of "first rows" of every dataset that has landed."""
+    datasets = [(store.landing(obj.service, obj.name), "json" if obj.service == SALESFORCE else "parquet",
+                 f"{obj.ddl()}, {STORED_LINEAGE_DDL}", ["fetched_at", "page_no", "position"]) for obj in all_crm_objects()]
+    datasets.append((store.landing("slack", "messages"), "parquet", MESSAGE_LANDING_DDL, ["received_at", "page_no", "row_no"]))
+    return [dataset for dataset in datasets if path_exists(spark, dataset[0])]
 
 
 def landing_preview(spark: SparkSession, base: str, limit: int = 5) -> DataFrame:
@@ -271,8 +270,8 @@ def landing_preview(spark: SparkSession, base: str, limit: int = 5) -> DataFrame
     store = Store.for_input(spark, base)
     _ensure_landed(spark, base, store)
     parts = []
-    for (service, obj), (fmt, ddl, order) in LANDED_DATASETS.items():
-        df = spark.read.schema(ddl).format(fmt).load(store.landing(service, obj))
+    for location, fmt, ddl, order in landed_datasets(spark, store):
+        df = spark.read.schema(ddl).format(fmt).load(location)
         cols = [c for c in df.columns]
         rows = df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
                          F.struct(*[F.col(c) for c in order]).alias("o"),

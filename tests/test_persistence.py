@@ -77,6 +77,7 @@ def test_global_position_equals_row_number(spark):
 
 
 def test_landing_listing_hides_nothing_it_should_show(spark, small, warehouse):
+    sync.hubspot_object_sync(spark, small, "Companies")
     files = storage.landing_inventory(spark, small)
     assert files.filter(F.col("path").contains("/_")).count() == 0
     assert files.filter(F.col("extension") == "parquet").count() > 0
@@ -85,9 +86,14 @@ def test_landing_listing_hides_nothing_it_should_show(spark, small, warehouse):
     assert preview.filter(F.size("first_rows") > 3).count() == 0
     total = preview.agg(F.sum("row_count")).first()[0]
     store = Store.for_input(spark, small)
-    landed = spark.read.parquet(store.landing(HUBSPOT, "Deals")).count() + spark.read.json(
-        store.landing(SALESFORCE, "Opportunities")).count()
+    landed = spark.read.json(store.landing(SALESFORCE, "Opportunities")).count() + sum(
+        spark.read.parquet(store.landing(*dataset)).count()
+        for dataset in ((HUBSPOT, "Deals"), (HUBSPOT, "Companies"), ("slack", "messages")))
     assert total == landed
+    # The preview lands messages anew, so the files are listed again.
+    listing = storage.landed_files(spark, f"{store.root}/landing")
+    shown, listed = ({r.path.split("/landing/")[1] for r in df.select("path").collect()} for df in (preview, listing))
+    assert shown == listed
     assert os.path.isdir(warehouse)
 
 
