@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe_trie, jaccard_join, language, license_scan, packing, quality, secret_scan, token_files, top_k, warc
+from keelson.llm import bpe_trie, collocations, fill_in_middle, jaccard_join, language, license_scan, packing, quality, secret_scan, token_files, top_k, warc
 from keelson.llm.files import new_folder
 
 
@@ -87,3 +87,16 @@ def document_language(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
     model = language.train(docs.where("held_out is null or not held_out"))
     return language.identify(docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text"), model).drop("text")
+
+
+def middle_last_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example; digests of the example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, base, "documents"), seed=7, percent=100, spm_percent=50)
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return collocations.collocations(_table(spark, base, "documents"), min_count=100, longest=5, top=2000)
