@@ -42,6 +42,16 @@ class _Numbers(dict):
         return number
 
 
+def _packed(stream: np.ndarray) -> bytes:
+    """Compress a stream plane by plane: numbers are mostly small, so their high bytes are mostly zero."""
+    return pa.compress(stream.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.uint64)
+
+
 def _shard(words: dict[str, _Numbers], stream: list[np.ndarray]) -> pa.RecordBatch:
     """One row: an id of its own, its distinct words with their counts, and the stream of their numbers."""
     numbers = np.concatenate(stream)
@@ -52,8 +62,8 @@ def _shard(words: dict[str, _Numbers], stream: list[np.ndarray]) -> pa.RecordBat
          pa.array([word for _, found, _ in known for word in found], pa.binary()).cast(pa.string()),
          pa.array(keys), pa.array(np.bincount(numbers, minlength=len(keys) + 1)[keys].astype(np.int64))], ["lang", "word", "key", "times"])
     return pa.RecordBatch.from_arrays(
-        [pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), entries), pa.array([numbers.astype("<u4").tobytes()])],
-        ["shard", "words", "stream"])
+        [pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), entries),
+         pa.array([len(numbers)], pa.int64()), pa.array([_packed(numbers)])], ["shard", "words", "size", "stream"])
 
 
 def word_streams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -66,7 +76,7 @@ def word_streams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                     words[lang] = _Numbers(numbers)
                 tokens = text.lower().translate(BREAKS).replace(BREAK, b" \xff ").split()
                 tokens.append(BREAK)
-                stream.append(np.fromiter(map(words[lang].__getitem__, tokens), np.int64, len(tokens)))
+                stream.append(np.fromiter(map(words[lang].__getitem__, tokens), np.int32, len(tokens)))
                 size += len(tokens)
                 if size >= SHARD_WORDS:
                     yield _shard(words, stream)
@@ -75,7 +85,7 @@ def word_streams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             yield _shard(words, stream)
 
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"))
-    return rows.mapInArrow(run, "shard string, words array<struct<lang:string,word:string,key:bigint,times:bigint>>, stream binary")
+    return rows.mapInArrow(run, "shard bigint, words array<struct<lang:string,word:string,key:bigint,times:bigint>>, size bigint, stream binary")
 
 
 def _pairs(stream: np.ndarray, width: int) -> np.ndarray:
@@ -84,10 +94,6 @@ def _pairs(stream: np.ndarray, width: int) -> np.ndarray:
     return np.where((first > 0) & (second > 0), first << np.uint64(width) | second, np.uint64(0))
 
 
-def _numbers_in(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<u4").astype(np.uint64)
-
-
 def renumber(streams: DataFrame, numbers: DataFrame, width: int | None) -> DataFrame:
     """Streams of the phrases that ``numbers`` names for each shard; of neighbouring zeros one stays.
 
@@ -95,18 +101,20 @@ def renumber(streams: DataFrame, numbers: DataFrame, width: int | None) -> DataF
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, (shard, data) in enumerate(zip(batch.column(0), batch.column(1))):
-                keys, ids = (column.to_numpy() for column in batch.column(2)[k].values.flatten())
+            for shard, size, data, numbers in zip(*batch.columns):
+                keys, ids = (column.to_numpy() for column in numbers.values.flatten())
                 order = np.argsort(keys)
                 keys, ids = keys[order], ids[order]
-                stream = _numbers_in(data.as_py())
+                stream = _unpacked(data.as_py(), size.as_py())
                 asked = (stream if width is None else _pairs(stream, width)).view(np.int64)
                 at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
                 found = np.where(keys[at] == asked, ids[at], 0)
                 found = found[(found > 0) | np.concatenate([[False], found[:-1] > 0])]
-                yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()]), pa.array([found.astype("<u4").tobytes()])], ["shard", "stream"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard.as_py()]), pa.array([len(found)]), pa.array([_packed(found)])], ["shard", "size", "stream"])
 
-    return streams.select("shard", "stream").join(numbers, "shard").select("shard", "stream", "numbers").mapInArrow(run, "shard string, stream binary")
+    return streams.select("shard", "size", "stream").join(numbers, "shard").select("shard", "size", "stream", "numbers").mapInArrow(
+        run, "shard bigint, size bigint, stream binary")
 
 
 def count_pairs(streams: DataFrame, width: int, ranges: int, min_count: int) -> DataFrame:
@@ -119,13 +127,13 @@ def count_pairs(streams: DataFrame, width: int, ranges: int, min_count: int) ->
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, data in zip(*(column.to_pylist() for column in batch.columns)):
-                pairs = _pairs(_numbers_in(data), width)
+            for shard, size, data in zip(*(column.to_pylist() for column in batch.columns)):
+                pairs = _pairs(_unpacked(data, size), width)
                 mixed, counts = np.unique(quotient_filter.permute(pairs[pairs > 0], bits), return_counts=True)
                 cuts = np.searchsorted(mixed, np.array([(k << bits) // ranges for k in range(ranges)], np.uint64)).tolist() + [len(mixed)]
                 parts = [(k, mixed[a:b], counts[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, *_ in parts], pa.int64()), pa.array([shard] * len(parts), pa.string()),
+                    [pa.array([k for k, *_ in parts], pa.int64()), pa.array([shard] * len(parts), pa.int64()),
                      pa.array([quotient_filter.to_bytes(keys, times, bits) for _, keys, times in parts], pa.binary())], ["range", "shard", "filter"])
 
     def merge(table: pa.Table) -> pa.Table:
@@ -143,11 +151,11 @@ def count_pairs(streams: DataFrame, width: int, ranges: int, min_count: int) ->
             if len(known):
                 rows.append({"shard": shard, "numbers": [{"key": key, "id": i} for key, i in zip(plain[known].tolist(), ids[known].tolist())]})
         return pa.Table.from_pylist(rows, pa.schema([
-            ("shard", pa.string()), ("numbers", pa.list_(pa.struct([("key", pa.int64()), ("id", pa.int64())]))),
+            ("shard", pa.int64()), ("numbers", pa.list_(pa.struct([("key", pa.int64()), ("id", pa.int64())]))),
             ("id", pa.int64()), ("first", pa.int64()), ("second", pa.int64()), ("a", pa.int64())]))
 
-    filters = streams.mapInArrow(build, "range bigint, shard string, filter binary")
-    return filters.groupBy("range").applyInArrow(merge, f"shard string, numbers {NUMBERS}, id bigint, first bigint, second bigint, a bigint")
+    filters = streams.select("shard", "size", "stream").mapInArrow(build, "range bigint, shard bigint, filter binary")
+    return filters.groupBy("range").applyInArrow(merge, f"shard bigint, numbers {NUMBERS}, id bigint, first bigint, second bigint, a bigint")
 
 
 def _width(phrases: DataFrame) -> int:
@@ -175,12 +183,15 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     sizes = words.groupBy("lang").agg(F.sum("times").alias("n"))
     ranges = (sizes.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS + 1
 
+    # Rows of one word share a bucket: one shuffle gives its total, its number and the shards that hold it.
     bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(ranges))
-    frequent = words.groupBy("lang", "word").agg(F.sum("times").alias("a")).where(F.col("a") >= min_count).withColumn("bucket", bucket)
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("lang", "word")) - 1
+    total = F.sum("times").over(Window.partitionBy("bucket", "lang", "word"))
+    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("lang", "word")) - 1
+    frequent = words.withColumn("bucket", bucket).repartition("bucket").withColumn("a", total).where(F.col("a") >= min_count)
     frequent = written(frequent.withColumn("id", place * F.lit(ranges) + F.col("bucket") + 1), "frequent-words")
-    phrases = frequent.select("id", "lang", F.array("word").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
-    numbers = words.join(frequent, ["lang", "word"]).groupBy("shard").agg(F.collect_list(F.struct("key", "id")).alias("numbers"))
+    phrases = frequent.groupBy("id").agg(*(F.first(name).alias(name) for name in ("lang", "word", "a"))).select(
+        "id", "lang", F.array("word").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
+    numbers = frequent.groupBy("shard").agg(F.collect_list(F.struct("key", "id")).alias("numbers"))
     streams, width, found = shards, None, []
     for _ in range(2, longest + 1):
         next_width = _width(phrases)
