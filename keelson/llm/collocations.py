@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from keelson.llm import quotient_filter
 from keelson.llm.files import written
 
-SHARD_WORDS = 1 << 20  # words in one stream
+SHARD_WORDS = 1 << 21  # words in one stream
 RANGE_WORDS = 1 << 22  # words of the corpus for each key range that one task merges
 NUMBERS = "array<struct<key:bigint,id:bigint>>"
 BREAK = b"\xff"  # never part of UTF-8
