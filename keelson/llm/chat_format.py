@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from keelson.llm.pieces import in_groups
 ROLE, TEXT, END = "<|role|>", "<|text|>", "<|end|>"
 TURN = re.compile(f"{re.escape(ROLE)}(.*?){re.escape(TEXT)}(.*?){re.escape(END)}", re.DOTALL)
 FORMATTED = "formatted string, token_ids array<int>, loss_spans array<struct<first:int,last:int>>"
+STEP = 128  # conversations in Python's memory at once
 READ = "turns array<struct<role:string,text:string>>, loss_text string"
 
 
@@ -60,6 +62,7 @@ def token_spans(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) ->
     return [{"first": first, "last": last} for first, last in found.tolist()]
 
 
+@lru_cache(maxsize=2)
 def load_tokenizer(tokenizer_file: str) -> Tokenizer:
     """A byte-level tokenizer that knows the marks and whose offsets cover white space too."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -81,11 +84,11 @@ def format_conversations(rows: DataFrame, tokenizer_file: str, loss_roles: tuple
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
-        for batch in batches:
+        for batch in (whole.slice(start, STEP) for whole in batches for start in range(0, len(whole), STEP)):
             rendered = [render(turns, roles) for turns in batch.column(1).to_pylist()]
             ids, spans = [], []
             of_spans = iter(rendered)
-            for group in in_groups([text for text, _ in rendered]):
+            for group in in_groups([text for text, _ in rendered], most_chars=200_000):
                 for encoding in tokenizer.encode_batch(group, add_special_tokens=False):
                     ids.append(np.array(encoding.ids, np.int32))
                     spans.append(token_spans(encoding.offsets, next(of_spans)[1]))
@@ -104,7 +107,7 @@ def read_back(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add what the token ids say: the turns, and the text under the loss mask with its marks restored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
-        for batch in batches:
+        for batch in (whole.slice(start, STEP) for whole in batches for start in range(0, len(whole), STEP)):
             all_turns, losses = [], []
             for ids, spans in zip(batch.column("token_ids").to_pylist(), batch.column("loss_spans").to_pylist()):
                 whole = tokenizer.decode(ids, skip_special_tokens=False)
