@@ -113,7 +113,8 @@ def renumber(streams: DataFrame, numbers: DataFrame, width: int | None) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard.as_py()]), pa.array([len(found)]), pa.array([_packed(found)])], ["shard", "size", "stream"])
 
-    return streams.select("shard", "size", "stream").join(numbers, "shard").select("shard", "size", "stream", "numbers").mapInArrow(
+    # The numbers grow with the corpus, so they are not for broadcasting at any size.
+    return streams.select("shard", "size", "stream").join(numbers.hint("merge"), "shard").select("shard", "size", "stream", "numbers").mapInArrow(
         run, "shard bigint, size bigint, stream binary")
 
 
