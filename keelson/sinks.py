@@ -46,6 +46,9 @@ class Store:
     def chain_outcomes(self) -> str:
         return f"{self.root}/ledger/chains"
 
+    def resumed_chains(self) -> str:
+        return f"{self.root}/ledger/resumed_chains"
+
     def marks(self, service: str) -> str:
         return f"{self.root}/sync_state/{service}"
 

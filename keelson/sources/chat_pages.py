@@ -8,6 +8,24 @@ from pyspark.sql import functions as F
 from keelson.functions import blank_to_null, message_id
 
 
+# Shape of a history page as the chat API answers it; fields are those of a captured message row.
+HISTORY_PAGE_SCHEMA = (
+    "messages array<struct<type:string, subtype:string, user:string, bot_id:string, text:string, ts:string, "
+    "thread_ts:string, reply_count:int, files:array<struct<id:string,name:string,filetype:string,size:bigint>>, "
+    "reactions:array<struct<name:string,count:int,users:array<string>>>>>"
+)
+
+
+def history_page_messages(pages: DataFrame) -> DataFrame:
+    """One row per message of each history page body, beside the page's other columns, with ``row_no`` from 0.
+
+    A body that is not JSON, or missing, holds no messages.
+    """
+    kept = [c for c in pages.columns if c != "body"]
+    messages = pages.select(*kept, F.posexplode_outer(F.from_json("body", HISTORY_PAGE_SCHEMA)["messages"]).alias("row_no", "m"))
+    return messages.where("row_no is not null").select(*kept, "row_no", "m.*")
+
+
 def history_rows(messages: DataFrame, modes: tuple[str, ...] = ("backfill",), distinct: bool = False) -> DataFrame:
     """Message rows of the given modes, replies-call parent echoes dropped.
 

@@ -52,6 +52,11 @@ RAW_SCHEMAS: dict[str, str] = {
         "answer_id bigint, load_id string, organisation_id string, service string, chain string, cursor string, "
         "next_cursor string, answered_at timestamp, error string, body string"
     ),
+    # One row per saved position of a chain of source_pages; page_no pages are committed.
+    "saved_cursors": (
+        "load_id string, organisation_id string, service string, chain string, page_no int, cursor string, "
+        "completed boolean, saved_at timestamp"
+    ),
 }
 
 
