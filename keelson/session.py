@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "keelson.warehouse.dir"
 # Version of the stored table layout; a layout change gets a new root instead of mixing with old files.
-STORE_LAYOUT_VERSION = 4
+STORE_LAYOUT_VERSION = 5
 
 
 def build_session(master: str = "local[*]", app_name: str = "keelson", shuffle_partitions: int = 8,
