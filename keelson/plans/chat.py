@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keelson.functions import message_id, slack_ts_decimal
 from keelson.functions.parsing import day_of_seconds
 from keelson.operators import messages as msg
+from keelson.operators.latest import first_by
 from keelson.operators.views import compliance_timeline as timeline_view
 from keelson.session import use_utc
 from keelson.sources.chat_pages import history_rows, shaped_messages
@@ -269,33 +270,40 @@ def mark_freshness(spark: SparkSession, base: str) -> DataFrame:
                       F.when(lag > 0, lag).otherwise(F.lit(0).cast("decimal(20,6)")).alias("lag_seconds"))
 
 
-def chat_catch_up(spark: SparkSession, base: str) -> DataFrame:
-    """Catch-up history newer than each channel's live mark at the load's time, each message once.
+def catch_up_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of catch-up loads newer than their channel's live mark at the load's time, shaped for storing, each once.
 
-    The mark as of a load is an as-of lookup: deliveries are joined to the
-    (load, channel) pairs of the catch-up loads on tenant and channel with
-    ``received_at`` before the load's time, then reduced with ``max``.
+    The mark is the newest message delivered before the load. Deliveries are
+    first reduced to one maximum for each stretch between two loads of their
+    channel, so neither a busy channel nor many loads make rows; a running
+    maximum over the stretches then gives each load its mark. Channels without
+    a mark have no rows. Of several loads with a message the earliest counts.
     """
+    channel = ["organisation_id", "channel_id"]
     rows = history_rows(_messages(spark, base), ("catchup",))
     load_time = rows.groupBy("load_id").agg(F.min("fetched_at").alias("load_at"))
-    pairs = rows.select("organisation_id", "channel_id", "load_id").distinct().join(load_time, "load_id")
-    dl = accepted(spark, base).select(F.col("organisation_id").alias("d_org"), F.col("channel_id").alias("d_ch"),
-                                      "received_at", "ts_dec")
-    marks = pairs.join(dl, (pairs.organisation_id == dl.d_org) & (pairs.channel_id == dl.d_ch)
-                       & (dl.received_at < pairs.load_at)).groupBy("load_id", "organisation_id", "channel_id",
-                                                                   "load_at").agg(F.max("ts_dec").alias("mark"))
-    cand = rows.join(marks, ["load_id", "organisation_id", "channel_id"]).filter(
-        slack_ts_decimal(F.col("ts")) > F.col("mark")).select(
-        "organisation_id", message_id(F.col("channel_id"), F.col("ts")).alias("message_id"), "load_id",
-        "channel_id", F.col("ts").alias("message_ts"), "load_at")
-    w = Window.partitionBy("organisation_id", "message_id").orderBy(F.col("load_at").asc(), F.col("load_id").asc())
-    first = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    delivered = accepted(spark, base).select(F.col("organisation_id").alias("a_org"),
-                                             F.col("message_id").alias("a_mid")).distinct()
-    out = first.join(delivered, (first.organisation_id == delivered.a_org) & (first.message_id == delivered.a_mid),
-                     "left")
-    return out.select("organisation_id", "message_id", "load_id", "channel_id", "message_ts",
-                      F.col("a_mid").isNotNull().alias("also_delivered"))
+    loads = rows.select(*channel, "load_id").distinct().join(load_time, "load_id")
+    times = loads.groupBy(*channel).agg(F.sort_array(F.collect_set("load_at")).alias("times"))
+
+    # A delivery counts for the loads after it: those from this place on in the channel's sorted times.
+    stretch = F.size(F.filter("times", lambda t: t <= F.col("received_at")))
+    delivered = accepted(spark, base).select(*channel, "received_at", "ts_dec").join(times, channel).groupBy(*channel, stretch.alias("place")).agg(
+        F.max("ts_dec").alias("ts_dec"))
+    places = times.select(*channel, F.posexplode("times").alias("place", "load_at"))
+    until = Window.partitionBy(*channel).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = places.unionByName(delivered, allowMissingColumns=True).withColumn("mark", F.max("ts_dec").over(until)).where(
+        "load_at is not null and mark is not null").select(*channel, "load_at", "mark")
+
+    found = shaped_messages(rows).join(loads.join(marks, [*channel, "load_at"]), [*channel, "load_id"]).withColumn(
+        "ts_dec", slack_ts_decimal(F.col("message_ts"))).where("ts_dec > mark")
+    return first_by(found, msg.MESSAGE_KEY, [F.col(c).asc() for c in ("load_at", "load_id", "page_no", "row_no")])
+
+
+def chat_catch_up(spark: SparkSession, base: str) -> DataFrame:
+    """What the catch-up loads bring: each message with the load that brought it, and whether the live feed delivers it too."""
+    delivered = accepted(spark, base).select(*msg.MESSAGE_KEY).distinct().withColumn("delivered", F.lit(True))
+    return catch_up_messages(spark, base).join(delivered, msg.MESSAGE_KEY, "left").select(
+        *msg.MESSAGE_KEY, "load_id", "channel_id", "message_ts", F.coalesce("delivered", F.lit(False)).alias("also_delivered"))
 
 
 def lost_live_messages(spark: SparkSession, base: str) -> DataFrame:

@@ -67,6 +67,19 @@ def test_stream_equals_batch_and_counts_once(spark, small, warehouse):
     assert compare.spark_rows(live.live_message_ingest(spark, small))[1] == streamed
 
 
+def test_catch_up_adds_missed_messages_once(spark, small, warehouse):
+    report = compare.spark_rows(live.live_catch_up(spark, small))[1]
+    ingest = live.live_ingest_for(spark, small, "live_catch_up")
+    missed = sum(not row[-1] for row in report)
+    delivered = ingest.messages().count()
+    assert missed and ingest.all_messages().count() == ingest.seen_count().agg(F.sum("messages")).first()[0] == delivered + missed
+    # Channels that the feed never reached stay without messages and marks.
+    marks = {(r.organisation_id, r.channel_id) for r in ingest.channel_marks().collect()}
+    assert marks == {(r.organisation_id, r.channel_id) for r in ingest.messages().collect()}
+    assert compare.spark_rows(live.live_catch_up(spark, small))[1] == report
+    assert ingest.all_messages().count() == delivered + missed
+
+
 def test_global_position_equals_row_number(spark):
     from pyspark.sql import Window
     df = spark.range(0, 2000).select((F.col("id") * 7919 % 1000).alias("k"), F.col("id").alias("u"))
