@@ -7,7 +7,6 @@ from datetime import datetime
 from keelson.catalog import HUBSPOT, crm_object
 from keelson.plans import chat, crm, source_round
 from keelson.plans.crm_records import typed_records
-from keelson.sinks import Store
 from keelson.sources.raw import RAW_SCHEMAS, read_raw
 
 
@@ -43,12 +42,16 @@ def test_incremental_sync_reads_changes_and_merges_them(spark, tmp_path):
             assert set(found) == {"x", "y"}
             assert tuple(found["x"])[2:] == ("incremental", datetime(2026, 1, 9, 23, 59), "COMPLETED", 4, 1, 1, 1, 3, datetime(2026, 1, 14))
             assert tuple(found["y"])[2:] == ("incremental", datetime(2026, 1, 9, 23, 59), "FAILED", 1, 0, 1, 0, 3, datetime(2026, 1, 10))
-        root = f"{Store.for_input(spark, base).root}/next_round"
-        deals = spark.read.parquet(Store(root).table(crm_object(HUBSPOT, "Deals").table)).collect()
+        # A further run starts from the merged tables and the advanced mark: it reads the last minute again and adds nothing.
+        again = {r.organisation_id: r for r in source_round.run_next_sync(spark, base).collect()}
+        assert tuple(again["x"])[2:] == ("incremental", datetime(2026, 1, 13, 23, 59), "COMPLETED", 1, 1, 0, 0, 3, datetime(2026, 1, 14))
+        assert tuple(again["y"])[2:] == ("incremental", datetime(2026, 1, 9, 23, 59), "FAILED", 1, 0, 0, 1, 3, datetime(2026, 1, 10))
+        store = source_round.next_round_store(spark, base)
+        deals = source_round.merged_table(spark, base, crm_object(HUBSPOT, "Deals")).collect()
         assert sorted((r.organisation_id, r.id, r.deal_name) for r in deals) == [
             ("x", "1", "a"), ("x", "2", "BB"), ("x", "3", "c"), ("y", "1", "a"), ("y", "2", "b"), ("y", "4", "d")]
-        assert spark.read.parquet(Store(root).dead_letters(HUBSPOT, "Deals")).count() == 1
-        assert [m.organisation_id for m in spark.read.parquet(Store(root).marks(HUBSPOT)).collect()] == ["x"]
+        assert spark.read.parquet(store.dead_letters(HUBSPOT, "Deals")).count() == 1
+        assert {m.organisation_id for m in spark.read.parquet(store.marks(HUBSPOT)).collect()} == {"x"}
     finally:
         spark.conf.unset("keelson.warehouse.dir")
 
