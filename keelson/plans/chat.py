@@ -13,7 +13,7 @@ from keelson.operators import messages as msg
 from keelson.operators.latest import first_by
 from keelson.operators.views import compliance_timeline as timeline_view
 from keelson.session import use_utc
-from keelson.sources.chat_pages import history_rows, shaped_messages
+from keelson.sources.chat_pages import history_page_messages, history_rows, shaped_messages
 from keelson.sources.deliveries import accepted_messages, classify_deliveries
 from keelson.sources.raw import read_raw
 
@@ -306,6 +306,32 @@ def chat_catch_up(spark: SparkSession, base: str) -> DataFrame:
         *msg.MESSAGE_KEY, "load_id", "channel_id", "message_ts", F.coalesce("delivered", F.lit(False)).alias("also_delivered"))
 
 
+def incomplete_threads(spark: SparkSession, base: str) -> DataFrame:
+    """Threads with fewer stored replies than the source counts, so that they can be fetched again.
+
+    A parent's own count of replies comes from its newest copy, be it a captured
+    page or an answer of the sync round in progress.
+    """
+    thread = ["organisation_id", "channel_id", "thread_ts"]
+    answers = read_raw(spark, base, "source_pages").where("service = 'slack'").select(
+        "organisation_id", F.col("chain").alias("channel_id"), F.col("answered_at").alias("fetched_at"), "body")
+    copy = ["organisation_id", "channel_id", "fetched_at", "ts", "thread_ts", "reply_count"]
+    copies = _messages(spark, base).select(*copy).unionByName(history_page_messages(answers).select(*copy))
+    parents = copies.where("reply_count > 0 and (coalesce(thread_ts, '') = '' or thread_ts = ts)").groupBy(
+        "organisation_id", "channel_id", F.col("ts").alias("thread_ts")).agg(
+        F.max(F.struct("fetched_at", "reply_count"))["reply_count"].cast("bigint").alias("source_replies"))
+
+    # One pass over the stored messages: replies count for their thread, every message also stands for itself.
+    stored = unify_messages(spark, base).select("organisation_id", "channel_id", F.explode(F.array(
+        F.struct(F.col("thread_ts"), F.lit(1).alias("reply")), F.struct(F.col("message_ts").alias("thread_ts"), F.lit(0).alias("reply")))).alias("m"))
+    stored = stored.select("organisation_id", "channel_id", "m.*").where("thread_ts is not null").groupBy(*thread).agg(
+        F.sum("reply").alias("stored_replies"), F.bool_or(F.col("reply") == 0).alias("parent_stored"))
+    found = parents.join(stored, thread, "left").select(
+        *thread, "source_replies", F.coalesce("stored_replies", F.lit(0)).alias("stored_replies"), F.coalesce("parent_stored", F.lit(False)).alias("parent_stored"))
+    return found.where("stored_replies < source_replies").select(
+        *thread, "source_replies", "stored_replies", (F.col("source_replies") - F.col("stored_replies")).alias("missing"), "parent_stored")
+
+
 def lost_live_messages(spark: SparkSession, base: str) -> DataFrame:
     """Plain user messages that fetched pages show but neither the live feed nor the catch-up took in.
 

@@ -57,8 +57,8 @@ def continued_pages(spark: SparkSession, base: str, positions: DataFrame) -> Dat
 
     Of repeated answers to one request the last success counts, else the last
     failure. A page that points back to one fetched before, in this run or an
-    earlier one, ends its chain, and so does an error. A page with neither body
-    nor error holds nothing, and its chain goes on.
+    earlier one, ends its chain. So does a page without a body, error or not: its
+    records are missing, so it has to be fetched again.
     """
     newest = first_by(positions, CHAIN, [F.col("page_no").desc(), F.col("completed").desc(), F.col("saved_at").desc()])
     unfinished = newest.where("not coalesce(completed, false)").select(*CHAIN, "cursor", F.col("page_no").alias("first_page"))
@@ -66,7 +66,7 @@ def continued_pages(spark: SparkSession, base: str, positions: DataFrame) -> Dat
                        [F.col("body").isNull().asc(), F.col("answer_id").desc()])
     before = positions.join(unfinished.select(*CHAIN, "first_page"), CHAIN).where("page_no < first_page").select(*CHAIN, "cursor").distinct()
     # A failed request leads nowhere, whatever its row says.
-    answers = answers.withColumn("next_cursor", F.when(F.col("error").isNull(), F.nullif("next_cursor", F.lit(""))))
+    answers = answers.withColumn("next_cursor", F.when(F.col("body").isNotNull(), F.nullif("next_cursor", F.lit(""))))
     links = answers.select(*CHAIN, F.col("answer_id").alias("page_no"), "cursor", "next_cursor")
     links = links.join(before, _same(links, before, "cursor"), "left_anti").checkpoint()
     starts = links.join(unfinished, _same(links, unfinished, "cursor"), "left_semi")
@@ -149,7 +149,7 @@ def _load_messages(store: Store, messages: DataFrame) -> None:
 
 def _save_progress(store: Store, pages: DataFrame, counts: DataFrame) -> None:
     """Save where each chain stands now; its data is stored by then."""
-    last = F.max_by(F.struct("page_no", "cursor", "error", F.col("error").isNotNull().alias("failed")), "page_no")
+    last = F.max_by(F.struct("page_no", "cursor", "error", F.col("body").isNull().alias("failed")), "page_no")
     chains = pages.groupBy(*CHAIN, "first_page").agg(last.alias("last"), F.count("body").cast("int").alias("pages_fetched"))
     chains = chains.withColumn("loaded_as", F.concat_ws("-from-page-", "load_id", "first_page"))
     counts = counts.withColumnRenamed("load_id", "loaded_as")

@@ -48,7 +48,7 @@ def reached_crm_pages(spark: SparkSession, base: str) -> DataFrame:
     answers = source_answers(spark, base, HUBSPOT)
     return answers.join(reached_answers(answers), [*CHAIN, "answer_id"], "left_semi").select(
         "organisation_id", F.col("chain").alias("object_name"), "load_id", F.col("answer_id").alias("page_no"),
-        F.col("answered_at").alias("fetched_at"), "error", "body").checkpoint()
+        F.col("answered_at").alias("fetched_at"), "body").checkpoint()
 
 
 def deleted_at_source(spark: SparkSession, base: str) -> DataFrame:
@@ -119,7 +119,7 @@ def run_next_sync(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     store, run = next_round_store(spark, base), uuid.uuid4().hex
     pages = reached_crm_pages(spark, base)
-    chains = pages.groupBy(*OBJECT).agg(F.bool_or(F.col("error").isNotNull()).alias("failed"), F.max("page_no").alias("newest_answer"),
+    chains = pages.groupBy(*OBJECT).agg(F.bool_or(F.col("body").isNull()).alias("failed"), F.max("page_no").alias("newest_answer"),
                                         F.max("fetched_at").alias("read_at"))
     marks = _stored_marks(spark, base, store)
     plan = plan_sync_window(chains, marks, False, overlap_seconds=60).join(chains, OBJECT).join(

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.sinks import path_exists
+
 RAW_SCHEMAS: dict[str, str] = {
     # One row per fetched CRM list page; body is the page's JSON text.
     "crm_pages": (
@@ -65,5 +67,7 @@ def raw_path(base_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one captured table from ``base_dir`` under its declared schema."""
+    """Read one captured table from ``base_dir`` under its declared schema; a source that never ran is an empty table."""
+    if not path_exists(spark, raw_path(base_dir, name)) and path_exists(spark, base_dir):
+        return spark.createDataFrame([], RAW_SCHEMAS[name])
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(base_dir, name))
