@@ -109,7 +109,7 @@ def train(spark: SparkSession, ordinary: DataFrame, templates: dict[str, list[st
     texts = {NONE: UNRELATED} | templates
     known = spark.createDataFrame([(float(k), n % 4 == 0, text) for k, family in enumerate(families) for n, text in enumerate(texts[family])],
                                   "label double, held_out boolean, passage string")
-    altered = spark.range(8).join(known, how="inner").withColumn("w", words(F.col("passage"))).select(
+    altered = known.withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(7).cast("long")))).withColumn("w", words(F.col("passage"))).select(
         "label", "held_out", F.expr("filter(w, (x, k) -> id = 0 or pmod(xxhash64(id, k), 6) > 0)").alias("w"))
     share = min(1.0, ordinary_rows / max(1, ordinary.count()))
     plain = (ordinary.sample(share, 9).select(F.explode(passages(F.col(text_col).cast("string"))).alias("p")).where(~F.col("p").rlike(LICENCE_WORDS))
