@@ -55,7 +55,7 @@ def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Every secret in the documents, with the share of trees that recognise it."""
     docs = _table(spark, base, "documents")
-    model = secret_scan.train(secret_scan.named_findings(docs))
+    model = secret_scan.train(secret_scan.made_up_findings(spark))
     return secret_scan.scan(docs, model).select("doc_id", F.explode("secrets").alias("found")).select("doc_id", "found.*")
 
 

@@ -2,23 +2,31 @@
 
 A pattern finds random-looking strings. Their length, character transitions,
 dictionary coverage, the document's path and the words before them decide
-whether they are secrets. The trained trees become one SQL expression, so a scan
-is a single pass over the documents without a join.
+whether they are secrets. The forest learns from made-up credentials and from
+commit hashes, checksums and ids, so what it knows does not depend on the corpus.
+The trained trees become one SQL expression, so a scan is a single pass over the
+documents without a join.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that secrets are assigned to.
-NAMES = r"(?i:token|secret|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)"
-NAMED = NAMES + r"[^A-Za-z0-9]{0,6}$"
-# Runs of at least 12 characters with a digit, whose parts may be joined by dots. An equals sign can only end them; elsewhere it parts a name from its value.
+NAMES = r"(?i:token|secret|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)"
+# In an address such as db://user:password@host the password needs no name.
+IN_ADDRESS = r"(?<=:)(?<=://[^\s:/@]{1,30}:)"
+NAMED = NAMES + rf"[^A-Za-z0-9]{{0,6}}$|{IN_ADDRESS}$"
+PRIVATE_KEY = "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[^-]|-(?!----))*+(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"
+# How private keys and the keys of well-known services begin.
+KNOWN_START = r"^(?:-----BEGIN|AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|SG\.|eyJ)"
+# Runs of at least 12 characters with a digit among the first 201, whose parts may be joined by dots. An equals sign can only end them; elsewhere it parts a name from its value.
 RUN = r"(?<![A-Za-z0-9_+/@-])(?=[A-Za-z_+/.-]{0,200}+[0-9])[A-Za-z0-9_+/-][A-Za-z0-9_+/.-]{8,}[A-Za-z0-9_+/-]=*+(?<=[A-Za-z0-9_+/.=-]{12})"
 # Whatever stands in quotes after a telling name.
 QUOTED = "|".join(rf"(?<=[\s=:(,>]{q})(?<={NAMES}[^A-Za-z0-9]{{0,6}})(?:[^{q}\\\r\n]|\\.)++(?={q})" for q in "\"'`")
@@ -26,14 +34,14 @@ QUOTED = "|".join(rf"(?<=[\s=:(,>]{q})(?<={NAMES}[^A-Za-z0-9]{{0,6}})(?:[^{q}\\\
 ASSIGNED = (rf"(?<=[=:>\"'`]|[=:>][ \t]{{1,3}})(?<={NAMES}[^A-Za-z0-9]{{0,6}})(?![A-Za-z_.]+[(\[]|[A-Za-z]+[.,]?[ \t]+[A-Za-z])"
             r"[^\s\"'`&<>=:,;()\[\]{}\\][^\s\"'`&<>]*(?<![.,:;)\]}\\])")
 # None of them starts inside a word, which is quick to see.
-CANDIDATE = f"(?<![A-Za-z0-9])(?:{QUOTED}|{ASSIGNED}|{RUN})"
+CANDIDATE = f"(?<![A-Za-z0-9])(?:{PRIVATE_KEY}|{IN_ADDRESS}[^\\s/@]++(?=@)|{QUOTED}|{ASSIGNED}|{RUN})"
 # Words that often occur in harmless identifiers and placeholders.
 DICTIONARY = ("password passwd secret token credential private access auth null none true false string required optional about account article build cache class config content count data date default document download error example "
               "file group home html http https image index item json label language link list local message model name number "
               "order page path post product public query release report request result section server service session source "
-              "state string style system table test text time title type update upload user value version view").split()
+              "state string style system table test text time title type update upload user value version view your").split()
 SAMPLE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|fixtures?|mocks?)([/_.-]|$)"
-FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "named", "assigned", "sample_path"]
+FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "named", "assigned", "known_start", "sample_path"]
 # A candidate and at least 40 characters before it, or all there are; a character can take two places.
 OCCURRENCE = rf"(?=({CANDIDATE}))(?<=(\A[\s\S]{{0,40}}|[\s\S]{{40,80}}))\1"
 
@@ -60,38 +68,68 @@ def features(secret: Column, before: Column, path: Column) -> Column:
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(secret), "|".join([*DICTIONARY, "[ _.-]"]), "")) / length,
         "named": before.rlike(NAMED).cast("double"),
         "assigned": before.rlike("[=:]\\s*[\"']?$").cast("double"),
+        "known_start": secret.rlike(KNOWN_START).cast("double"),
         "sample_path": F.coalesce(path.rlike(SAMPLE_PATH).cast("double"), F.lit(0.0)),
     }
     return F.struct(*(F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES))
 
 
 def presumed_secret(values: Column) -> Column:
-    """Whether features speak for a secret: it has a telling name and is neither very short nor made of ordinary words."""
-    return (values["named"] == 1) & (values["length"] >= 4) & (values["dictionary"] < 1)
+    """Whether features speak for a secret: it has a telling name or start and is neither very short nor made of ordinary words."""
+    return ((values["named"] == 1) | (values["known_start"] == 1)) & (values["length"] >= 4) & (values["dictionary"] < 1)
 
 
-def train(findings: DataFrame, trees: int = 15, depth: int = 5) -> RandomForestClassificationModel | None:
-    """Train on labelled findings ``secret, before, path, is_secret``; None unless both labels occur.
+def made_up_findings(spark: SparkSession, copies: int = 6) -> DataFrame:
+    """Findings ``secret, before, path, is_secret`` to train on, labelled by how they were made.
 
-    Each finding is seen twice, once without the words before it, so that the
-    forest also judges the string itself. So that it knows rare forms of
-    passwords, named secrets are also shown as a short word and a short number,
-    and ordinary words are shown with a name as false positives.
+    Credentials stand after a telling name, in an address or in the form of a
+    well-known service. False positives are hashes, checksums, ids, numbers and
+    file names in ordinary surroundings, and names that are given ordinary
+    words. A plain word as a password counts as a placeholder in tests and
+    samples. There are some thousand rows, whatever the corpus.
     """
-    def described(rows: DataFrame) -> DataFrame:
-        rows = rows.select("label", F.explode(F.array(F.col("before"), F.lit(""))).alias("before"), "secret", "path")
-        return rows.select("label", features(F.col("secret"), F.col("before"), F.col("path")).alias("f")).select("label", "f.*").where("label is not null")
-
-    digest = F.sha1(F.col("secret").cast("binary"))
-    word, number = (F.substring(F.translate(digest, *letters), 1, 8) for letters in (("0123456789", "ghijklmnop"), ("abcdef", "012345")))
-    shown = F.when(F.col("is_secret").cast("boolean") & F.col("before").rlike(NAMED), F.array("secret", word, number)).otherwise(F.array("secret"))
-    rows = described(findings.select(F.col("is_secret").cast("double").alias("label"), F.explode(shown).alias("secret"), "before", "path")).persist()
+    digest = F.sha2(F.concat_ws(":", "copy", "line", "path"), 512)
+    mixed = F.translate(F.base64(F.unhex(digest)), "+/=", "")
+    digits, letters = F.translate(digest, "abcdef", "012345"), F.translate(digest, "0123456789", "ghijklmnop")
+    uuid = F.regexp_replace(F.substring(digest, 1, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    word = F.substring(letters, 1, 8)
+    hashes = [F.substring(digest, 1, 32), F.substring(digest, 1, 40), F.substring(digest, 1, 64), uuid]
+    passwords = [F.substring(mixed, 1, n) for n in (8, 12, 24, 40)] + [F.substring(digits, 1, 8), F.concat(F.substring(mixed, 1, 5), F.lit("$!"), F.substring(mixed, 6, 4))]
+    token = F.concat(F.lit("eyJ"), F.substring(mixed, 1, 20), F.lit("."), F.substring(mixed, 21, 30), F.lit("."), F.substring(mixed, 40, 40))
+    service_keys = [F.concat(F.lit(start), F.substring(mixed, 1, n)) for start, n in (("ghp_", 36), ("sk_live_", 24), ("xoxb-", 40), ("AIza", 35), ("SG.", 60))]
+    service_keys += [token, F.concat(F.lit("AKIA"), F.upper(F.substring(mixed, 1, 16))),
+                     F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.base64(F.unhex(digest)), F.lit("\n-----END PRIVATE KEY-----"))]
+    harmless = [*hashes, F.substring(digest, 1, 12), F.substring(digits, 1, 16), F.concat(F.lit("sha512-"), F.base64(F.unhex(digest))), F.base64(F.unhex(F.substring(digest, 1, 64))),
+                F.concat(F.lit("page_view_"), F.substring(digits, 1, 6), F.lit("_item")), F.concat(F.lit("2.14.0-"), F.substring(digest, 1, 8)),
+                F.concat(word, F.lit("/2024/"), F.substring(letters, 9, 6), F.lit(".html"))]
+
+    names = ["token", "secret", "password", "pwd", "api_key", "access-key", "private_key", "auth", "credential"]
+    given = [name + form for name in names for form in (' = "<>"', "='<>'", ": <>", "=<>", '": "<>"')]
+    plain = ["<>", "see <> for more", "commit <>", "sha256:<>", 'integrity="<>"', "checksum = <>", "id: <>", 'revision = "<>"', "request=<>", "moved to (<>)"]
+
+    def lines(frames: list[str], values: list[Column], is_secret: Column) -> DataFrame:
+        rows = spark.range(copies).select(F.col("id").alias("copy"), F.explode(F.array(*map(F.lit, frames))).alias("line"))
+        rows = rows.select("copy", "line", F.explode(F.array(F.lit("src/app.py"), F.lit("docs/examples/app.py"))).alias("path"))
+        rows = rows.select("line", "path", F.explode(F.array(*values)).alias("value"))
+        return rows.select(F.replace("line", F.lit("<>"), "value").alias("text"), "value", "path", is_secret.alias("is_secret"))
+
+    yes, no = F.lit(True), F.lit(False)
+    made = [lines(given, [*hashes, *passwords], yes), lines(given, [word], ~F.col("path").rlike(SAMPLE_PATH)), lines(["Authorization: Bearer <>", "the token <>"], [*hashes, *passwords, token], yes),
+            lines(["db://app:<>@host/main"], [*passwords, word], yes), lines(plain, service_keys, yes), lines(plain, harmless, no),
+            lines(given[::4], [F.lit(w) for w in DICTIONARY[::4]] + [F.lit("your_password_here")], no)]
+    return reduce(DataFrame.unionByName, made).select(F.explode(candidates(F.col("text"))).alias("c"), "value", "path", "is_secret").where("c.secret = value").select("c.*", "path", "is_secret")
+
+
+def train(findings: DataFrame, trees: int = 15, depth: int = 8) -> RandomForestClassificationModel | None:
+    """Train on labelled findings ``secret, before, path, is_secret``, made up or reviewed; None unless both labels occur.
+
+    Findings without a label are left out.
+    """
+    rows = findings.select(F.col("is_secret").cast("double").alias("label"), features(F.col("secret"), F.col("before"), F.col("path")).alias("f")).select("label", "f.*").where("label is not null").persist()
     try:
         if rows.select("label").distinct().count() < 2:
             return None
-        ordinary = findings.sparkSession.range(1).select(F.lit(0.0).alias("label"), F.explode(F.array(*map(F.lit, DICTIONARY))).alias("secret"), F.lit('password = "').alias("before"), F.lit("").alias("path"))
-        seen = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.unionByName(described(ordinary)))
-        return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(seen)
+        return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
     finally:
         rows.unpersist()
 
@@ -108,20 +146,6 @@ def forest_score(model: RandomForestClassificationModel, values: Column) -> Colu
     return sum(votes[1:], votes[0]) / len(votes)
 
 
-def named_findings(docs: DataFrame, most_rows: int = 20_000, text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Findings labelled by their surroundings, for corpora without reviewed findings.
-
-    A string that its document assigns to a name such as ``token`` or ``password``
-    counts as a secret wherever it stands, any other as a false positive. Very
-    short values and ordinary words count as false positives too. About ``most_rows`` documents,
-    chosen at random, are searched.
-    """
-    share = min(1.0, most_rows / max(1, docs.count()))
-    found = docs.sample(share, 3).withColumn("row", F.monotonically_increasing_id()).select("row", F.col(path_col).cast("string").alias("path"), F.explode(candidates(F.col(text_col).cast("string"))).alias("c"))
-    found = found.select("row", "c.*", "path").withColumn("is_secret", presumed_secret(features(F.col("secret"), F.col("before"), F.col("path"))))
-    return found.select("secret", "before", "path", F.max("is_secret").over(Window.partitionBy("row", "secret")).alias("is_secret"))
-
-
 def scan(docs: DataFrame, model: RandomForestClassificationModel | None, least_score: float = 0.5, text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Add ``secrets``, an array of ``secret, score`` with every distinct secret of the whole text.
 
