@@ -3,7 +3,8 @@
 Each chain (a tenant and object, or a channel) is serial by nature - the next
 cursor comes from the previous page - so chains are spread over tasks and each
 task walks its chains page by page with a caller-supplied ``fetch_page``. A
-failing chain ends with an error page and the other chains finish. The output
+failing chain, or one whose cursor comes back, ends with an error page and the
+other chains finish. The output
 is the raw page table that the page scanners read; write it before using it
 twice, since a source API is not repeatable.
 """
@@ -38,10 +39,14 @@ def paged_extract(chains: DataFrame, fetch_page: Callable[[dict, str | None], di
         for pdf in batches:
             out = []
             for chain in pdf.to_dict("records"):
-                cursor, page_no = chain["cursor"], int(chain["first_page_no"] or 0)
+                cursor, first_page = chain["cursor"], chain["first_page_no"]
+                page_no, seen = 0 if pd.isna(first_page) else int(first_page), set()
                 while True:
                     base = {k: chain[k] for k in ("organisation_id", "service", "chain", "load_id")}
                     try:
+                        if cursor in seen:
+                            raise ValueError(f"cursor {cursor} repeats")
+                        seen.add(cursor)
                         page = fetch_page(chain, cursor)
                     except Exception as exc:  # the chain stops here; the other chains go on
                         out.append({**base, "page_no": page_no, "cursor": cursor, "next_cursor": None,

@@ -30,6 +30,17 @@ def test_chains_walk_in_parallel_and_failures_stay_local(spark):
                     ("b", 0, "q0", False), ("b", 1, None, True), ("c", 5, "r5", False)]
 
 
+def test_chains_end_when_a_cursor_comes_back(spark):
+    # A made-up source for the test, whose second page leads back to itself. A missing page number counts as 0.
+    def fetch(chain, cursor):
+        return {"body": f"{chain['chain']} {cursor}", "next_cursor": "again" if chain["chain"] == "loop" else None}
+
+    chains = spark.createDataFrame([("t1", "hubspot", "loop", "L1", None, None), ("t1", "hubspot", "short", "L1", None, 3)],
+                                   "organisation_id string, service string, chain string, load_id string, cursor string, first_page_no int")
+    rows = sorted((r.chain, r.page_no, r.body, r.error) for r in paged_extract(chains, fetch, partitions=1).collect())
+    assert rows == [("loop", 0, "loop None", None), ("loop", 1, "loop again", None), ("loop", 2, None, "ValueError: cursor again repeats"), ("short", 3, "short None", None)]
+
+
 def test_replay_reaches_the_pages_a_direct_walk_reaches(spark, data_dir):
     import duckdb
     base = os.path.join(data_dir, "sf0.001")
