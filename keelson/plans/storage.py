@@ -263,8 +263,8 @@ def landed_datasets(spark: SparkSession, store: Store) -> list[tuple[str, str, s
 def landing_preview(spark: SparkSession, base: str, limit: int = 5) -> DataFrame:
     """Per landed file: format, size, row count, columns and its first rows (default 5).
 
-    Row counts and previews are computed per file from the ``_metadata``
-    column in one distributed aggregation per dataset.
+    Rows are counted where they are read, and each task passes on only the first
+    rows that it meets of a file, so little moves however much has landed.
     """
     limit = max(0, int(limit))
     store = Store.for_input(spark, base)
@@ -273,18 +273,16 @@ def landing_preview(spark: SparkSession, base: str, limit: int = 5) -> DataFrame
     for location, fmt, ddl, order in landed_datasets(spark, store):
         df = spark.read.schema(ddl).format(fmt).load(location)
         cols = [c for c in df.columns]
-        rows = df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
-                         F.struct(*[F.col(c) for c in order]).alias("o"),
-                         F.to_json(F.struct(*[F.col(c) for c in cols])).alias("j"))
-        # Only the first rows of a file are gathered; the others are just counted.
-        numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy("path").orderBy("o", "j")))
-        first = F.collect_list(F.when(F.col("n") <= limit, F.struct("n", "j")))
-        per_file = numbered.groupBy("path", "size").agg(
-            F.count(F.lit(1)).alias("row_count"), F.transform(F.sort_array(first), lambda s: s["j"]).alias("first_rows"))
-        parts.append(per_file.select(
+        rows = df.withColumns({"_path": F.col("_metadata.file_path"), "_size": F.col("_metadata.file_size")})
+        counts = rows.groupBy(F.col("_path").alias("path"), F.col("_size").alias("size")).agg(F.count(F.lit(1)).alias("row_count"))
+        # The filter right on the rank lets Spark drop later rows before the shuffle.
+        in_file = Window.partitionBy("_path").orderBy(*order, *[c for c in cols if c not in order])
+        first = rows.withColumn("_n", F.row_number().over(in_file)).where(F.col("_n") <= limit).groupBy(F.col("_path").alias("path")).agg(
+            F.sort_array(F.collect_list(F.struct("_n", F.to_json(F.struct(*cols)).alias("row")))).alias("first"))
+        parts.append(counts.join(first, "path", "left").select(
             "path", F.lit(fmt).alias("format"), "size", "row_count",
             F.array(*[F.lit(c) for c in cols]).alias("columns"),
-            "first_rows"))
+            F.coalesce(F.col("first.row"), F.array().cast("array<string>")).alias("first_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
