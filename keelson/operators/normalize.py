@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from keelson.catalog import CRM_LINEAGE, HUBSPOT_PROPERTY_ALIASES, REJECT_REASON, CrmObject
 from keelson.functions import blank_to_null, parse_bool, parse_double, parse_int, parse_timestamp
 from keelson.sources.bulk_csv import field_value
-from keelson.sources.crm_pages import property_value
+from keelson.sources.crm_pages import page_print, property_value
 
 
 def typed_value(raw: Column, logical_type: str) -> Column:
@@ -35,19 +35,23 @@ def reject_reason() -> Column:
     return F.when(missing("id") | missing("organisation_id"), F.lit(REJECT_REASON))
 
 
+def hubspot_columns(obj: CrmObject) -> list[Column]:
+    """The typed columns of one HubSpot object after its key, from an exploded list-page record."""
+    return [typed_value(F.col("updated_raw") if name == "updated_at" else property_value(HUBSPOT_PROPERTY_ALIASES.get(name, name)), logical).alias(name)
+            for name, logical in obj.columns]
+
+
+def salesforce_columns(obj: CrmObject) -> list[Column]:
+    """The typed columns of one Salesforce object after its key, from an exploded bulk CSV record."""
+    return [typed_value(field_value(name), logical).alias(name) for name, logical in obj.columns]
+
+
 def type_hubspot_records(records: DataFrame, obj: CrmObject) -> DataFrame:
     """Typed columns of one HubSpot object from exploded list-page records.
 
     Keeps the lineage columns and adds ``reason`` (NULL for valid records).
     """
-    cols = []
-    for name, logical in obj.columns:
-        if name == "updated_at":
-            raw = F.col("updated_raw")
-        else:
-            raw = property_value(HUBSPOT_PROPERTY_ALIASES.get(name, name))
-        cols.append(typed_value(raw, logical).alias(name))
-    typed = records.select("organisation_id", "id", *cols, *CRM_LINEAGE)
+    typed = records.select("organisation_id", "id", *hubspot_columns(obj), *CRM_LINEAGE, *page_print(records))
     return typed.withColumn("reason", reject_reason())
 
 
@@ -56,8 +60,7 @@ def type_salesforce_records(records: DataFrame, obj: CrmObject) -> DataFrame:
 
     ``id`` comes from the ``Id`` column; an empty field is NULL. Adds ``reason``.
     """
-    cols = [typed_value(field_value(name), logical).alias(name) for name, logical in obj.columns]
-    typed = records.select("organisation_id", blank_to_null(field_value("id")).alias("id"), *cols, *CRM_LINEAGE)
+    typed = records.select("organisation_id", blank_to_null(field_value("id")).alias("id"), *salesforce_columns(obj), *CRM_LINEAGE, *page_print(records))
     return typed.withColumn("reason", reject_reason())
 
 

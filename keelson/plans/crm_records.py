@@ -8,71 +8,58 @@ from pyspark.sql import functions as F
 from keelson.catalog import HUBSPOT, HUBSPOT_OBJECTS, SALESFORCE, SALESFORCE_OBJECTS, CrmObject, crm_object
 from keelson.functions import blank_to_null, parse_timestamp
 from keelson.operators.latest import latest_loaded
-from keelson.operators.normalize import reject_reason, type_hubspot_records, type_salesforce_records, valid
+from keelson.operators.normalize import hubspot_columns, reject_reason, salesforce_columns, type_hubspot_records, type_salesforce_records, valid
 from keelson.session import use_utc
 from keelson.sources.bulk_csv import bulk_page_records, field_value
-from keelson.sources.crm_pages import list_page_records
+from keelson.sources.crm_pages import PAGE_LINEAGE, PAGE_PRINT, list_page_records, page_print, with_page_print
 from keelson.sources.raw import read_raw
 
 
 def crm_pages(spark: SparkSession, base: str, object_name: str | None = None, distinct: bool = True,
               tenant: str | None = None) -> DataFrame:
-    """Captured CRM list pages, optionally of one object and tenant; identical captures once."""
+    """Captured CRM list pages, optionally of one object and tenant; repeated captures stay."""
     use_utc(spark)
     pages = read_raw(spark, base, "crm_pages")
     if object_name is not None:
         pages = pages.filter(F.col("object_name") == object_name)
     if tenant is not None:
         pages = pages.filter(F.col("organisation_id") == F.lit(tenant))
-    return pages.distinct() if distinct else pages
+    return pages
 
 
 def bulk_pages(spark: SparkSession, base: str, object_name: str | None = None, distinct: bool = True,
                tenant: str | None = None) -> DataFrame:
-    """Captured bulk CSV pages, optionally of one object and tenant; identical captures once."""
+    """Captured bulk CSV pages, optionally of one object and tenant; repeated captures stay."""
     use_utc(spark)
     pages = read_raw(spark, base, "bulk_pages")
     if object_name is not None:
         pages = pages.filter(F.col("object_name") == object_name)
     if tenant is not None:
         pages = pages.filter(F.col("organisation_id") == F.lit(tenant))
-    return pages.distinct() if distinct else pages
+    return pages
 
 
-def hubspot_records(spark: SparkSession, base: str, object_name: str, distinct: bool = True,
-                    tenant: str | None = None) -> DataFrame:
-    """Typed records of one HubSpot object with lineage and ``reason``."""
-    obj = crm_object(HUBSPOT, object_name)
-    return type_hubspot_records(list_page_records(crm_pages(spark, base, object_name, distinct, tenant)), obj)
-
-
-def salesforce_records(spark: SparkSession, base: str, object_name: str, distinct: bool = True,
-                       tenant: str | None = None) -> DataFrame:
-    """Typed records of one Salesforce object with lineage and ``reason``."""
-    obj = crm_object(SALESFORCE, object_name)
-    return type_salesforce_records(bulk_page_records(bulk_pages(spark, base, object_name, distinct, tenant)), obj)
-
+def object_pages(spark: SparkSession, base: str, obj: CrmObject, tenant: str | None = None) -> DataFrame:
+    """The captured pages of one object (JSON list pages or CSV pages, by service)."""
+    return (crm_pages if obj.service == HUBSPOT else bulk_pages)(spark, base, obj.name, tenant)
 
-def typed_records(spark: SparkSession, base: str, obj: CrmObject, distinct: bool = True,
-                  tenant: str | None = None) -> DataFrame:
-    if obj.service == HUBSPOT:
-        return hubspot_records(spark, base, obj.name, distinct, tenant)
-    return salesforce_records(spark, base, obj.name, distinct, tenant)
 
+def records_of_pages(pages: DataFrame, obj: CrmObject, distinct: bool = True) -> DataFrame:
+    """Typed records of one object from its captured pages, with lineage and ``reason``.
 
-def object_pages(spark: SparkSession, base: str, obj: CrmObject, distinct: bool = True,
-                 tenant: str | None = None) -> DataFrame:
-    """The captured pages of one object (JSON list pages or CSV pages, by service)."""
+    Records of identical captures count once unless ``distinct`` is False.
+    """
+    pages = with_page_print(pages) if distinct else pages
     if obj.service == HUBSPOT:
-        return crm_pages(spark, base, obj.name, distinct, tenant)
-    return bulk_pages(spark, base, obj.name, distinct, tenant)
+        records = type_hubspot_records(list_page_records(pages), obj)
+    else:
+        records = type_salesforce_records(bulk_page_records(pages), obj)
+    return records.distinct().drop(PAGE_PRINT) if distinct else records
 
 
-def records_of_pages(pages: DataFrame, obj: CrmObject) -> DataFrame:
-    """Typed records of one object from its captured pages, with lineage and ``reason``."""
-    if obj.service == HUBSPOT:
-        return type_hubspot_records(list_page_records(pages), obj)
-    return type_salesforce_records(bulk_page_records(pages), obj)
+def typed_records(spark: SparkSession, base: str, obj: CrmObject, distinct: bool = True, tenant: str | None = None) -> DataFrame:
+    """Typed records of one object with lineage and ``reason``."""
+    return records_of_pages(object_pages(spark, base, obj, tenant), obj, distinct)
 
 
 def latest_table(spark: SparkSession, base: str, service: str, object_name: str) -> DataFrame:
@@ -94,37 +81,35 @@ def generic_records(spark: SparkSession, base: str, service: str, distinct: bool
     Identical page captures count once unless ``distinct`` is False (for
     callers that only take maxima, minima or distinct counts).
     """
+    pages = (crm_pages if service == HUBSPOT else bulk_pages)(spark, base)
+    pages = with_page_print(pages) if distinct else pages
     if service == HUBSPOT:
-        recs = list_page_records(crm_pages(spark, base, distinct=distinct)).select(
-            "organisation_id", "object_name", "load_id", "page_no", "fetched_at", "position", "id",
-            parse_timestamp(blank_to_null(F.col("updated_raw"))).alias("updated_at"))
+        recs = list_page_records(pages)
+        key = [F.col("id"), parse_timestamp(blank_to_null(F.col("updated_raw"))).alias("updated_at")]
     else:
-        recs = bulk_page_records(bulk_pages(spark, base, distinct=distinct)).select(
-            "organisation_id", "object_name", "load_id", "page_no", "fetched_at", "position",
-            blank_to_null(field_value("id")).alias("id"), F.lit(None).cast("timestamp").alias("updated_at"))
-    return recs.select(F.lit(service).alias("service"), "*").withColumn("reason", reject_reason())
+        recs = bulk_page_records(pages)
+        key = [blank_to_null(field_value("id")).alias("id"), F.lit(None).cast("timestamp").alias("updated_at")]
+    recs = recs.select(F.lit(service).alias("service"), *PAGE_LINEAGE, "position", *key, *page_print(recs))
+    return (recs.distinct().drop(PAGE_PRINT) if distinct else recs).withColumn("reason", reject_reason())
 
 
 def all_typed_rejects(spark: SparkSession, base: str, service: str) -> DataFrame:
     """Rejected records of every object of a service, each with its typed record as JSON.
 
-    One branch per object, each reading only its object's pages; only rejected
-    rows reach the JSON encoder. Repeated captures of a page give identical
-    copies of each rejected occurrence, so the (rare) rejected rows are
-    deduplicated on their occurrence key instead of shuffling whole pages.
+    The service's pages are read once. Only rejected records are typed, by the
+    columns of their object; those of identical captures count once.
     Output: service, load_id, organisation_id, object_name, page_no, position,
     reason, record, fetched_at.
     """
-    registry = HUBSPOT_OBJECTS if service == HUBSPOT else SALESFORCE_OBJECTS
-    branches = []
-    for obj in registry.values():
-        typed = typed_records(spark, base, obj, distinct=False).filter(F.col("reason").isNotNull()).dropDuplicates(
-            ["load_id", "object_name", "page_no", "position", "fetched_at"])
-        record = F.to_json(F.struct(*[F.col(c) for c in obj.column_names]), {"ignoreNullFields": "false"})
-        branches.append(typed.select(
-            F.lit(service).alias("service"), "load_id", "organisation_id", "object_name", "page_no",
-            F.col("position").cast("int").alias("position"), "reason", record.alias("record"), "fetched_at"))
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+    if service == HUBSPOT:
+        objects, columns = HUBSPOT_OBJECTS, hubspot_columns
+        records = list_page_records(with_page_print(crm_pages(spark, base)))
+    else:
+        objects, columns = SALESFORCE_OBJECTS, salesforce_columns
+        records = bulk_page_records(with_page_print(bulk_pages(spark, base))).withColumn("id", blank_to_null(field_value("id")))
+    rejects = records.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull() & F.col("object_name").isin([obj.name for obj in objects.values()]))
+    # The columns of all objects are too much code for one compiled stage; Spark interprets what stands in a lambda, and rejects are rare.
+    record = F.transform(F.array("object_name"), lambda name: F.coalesce(*[
+        F.when(name == obj.name, F.to_json(F.struct("organisation_id", "id", *columns(obj)), {"ignoreNullFields": "false"})) for obj in objects.values()]))[0]
+    return rejects.select(F.lit(service).alias("service"), "load_id", "organisation_id", "object_name", "page_no",
+                          F.col("position").cast("int").alias("position"), "reason", record.alias("record"), "fetched_at", PAGE_PRINT).distinct().drop(PAGE_PRINT)

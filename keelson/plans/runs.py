@@ -12,7 +12,7 @@ from keelson.operators.marks import counted_loads, marks_from_records, plan_sync
 from keelson.operators.ranking import global_position, position_within
 from keelson.plans.crm_records import crm_pages, generic_records
 from keelson.session import use_utc
-from keelson.sources.crm_pages import LIST_PAGE_SCHEMA
+from keelson.sources.crm_pages import LIST_PAGE_SCHEMA, PAGE_PRINT, with_page_print
 from keelson.sources.raw import read_raw
 
 
@@ -94,7 +94,7 @@ def _page_updates(spark, base) -> DataFrame:
     Identical page captures are kept: the marks are maxima and distinct load
     counts, which repeated rows cannot change.
     """
-    pages = crm_pages(spark, base, distinct=False)
+    pages = crm_pages(spark, base)
     results = F.from_json("body", LIST_PAGE_SCHEMA)["results"]
     raw = F.transform(results, lambda r: F.when(
         blank_to_null(F.try_element_at(r["properties"], F.lit("hs_lastmodifieddate"))).isNull(), r["updatedAt"])
@@ -141,11 +141,11 @@ def sync_window(spark: SparkSession, base: str, full_refresh: bool = False, over
 
 def hubspot_sync_resume(spark: SparkSession, base: str) -> DataFrame:
     """CRM loads that stopped part-way, with what they committed and the cursor to resume from."""
-    pages = crm_pages(spark, base)
+    pages = with_page_print(crm_pages(spark, base))
     results = F.from_json("body", LIST_PAGE_SCHEMA)["results"]
-    p = pages.select("organisation_id", "object_name", "load_id", "page_no", "next_cursor", "error", "body",
-                     F.coalesce(F.size(results), F.lit(0)).alias("n"))
-    has_body = F.col("body").isNotNull()
+    p = pages.select("organisation_id", "object_name", "load_id", "page_no", "next_cursor", "error", F.col("body").isNotNull().alias("has_body"),
+                     F.coalesce(F.size(results), F.lit(0)).alias("n"), PAGE_PRINT).distinct()
+    has_body = F.col("has_body")
     stop_flag = F.col("error").isNotNull() | F.col("next_cursor").isNotNull()
     per_load = p.groupBy("organisation_id", "object_name", "load_id").agg(
         F.max_by(stop_flag, F.struct("page_no", stop_flag)).alias("open_end"),
@@ -170,7 +170,7 @@ def _chat_chain_rows(spark, base):
 
 def load_progress(spark: SparkSession, base: str) -> DataFrame:
     """Per run and chain: pages, valid and rejected records, last cursor, completion and page label."""
-    pages = crm_pages(spark, base)
+    pages = with_page_print(crm_pages(spark, base))
     results = F.from_json("body", LIST_PAGE_SCHEMA)["results"]
     invalid = F.aggregate(results, F.lit(0), lambda acc, r: acc + F.when(
         r["id"].isNull() | (r["id"] == "") | F.col("organisation_id").isNull() | (F.col("organisation_id") == ""),
@@ -178,7 +178,7 @@ def load_progress(spark: SparkSession, base: str) -> DataFrame:
     crm = pages.select(
         F.lit(HUBSPOT).alias("service"), "load_id", F.col("object_name").alias("chain"), "organisation_id",
         "page_no", "next_cursor", F.col("body").isNotNull().alias("content"), F.col("error").isNotNull().alias("err"),
-        F.coalesce(F.size(results), F.lit(0)).alias("n"), F.coalesce(invalid, F.lit(0)).alias("bad"))
+        F.coalesce(F.size(results), F.lit(0)).alias("n"), F.coalesce(invalid, F.lit(0)).alias("bad"), PAGE_PRINT).distinct().drop(PAGE_PRINT)
     crm = crm.withColumn("n", F.greatest(F.col("n"), F.lit(0)))
     chat = _chat_chain_rows(spark, base).select(
         "service", "load_id", "chain", "organisation_id", "page_no", "next_cursor", F.lit(True).alias("content"),

@@ -65,7 +65,7 @@ def deleted_at_source(spark: SparkSession, base: str) -> DataFrame:
     now = list_page_records(pages).select(F.lit(HUBSPOT).alias("service"), *OBJECT, "id", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(True).alias("held"))
 
     completed = read_raw(spark, base, "load_runs").where("status = 'COMPLETED'").select("load_id", "created_at")
-    newest = bulk_pages(spark, base, distinct=False).select(*OBJECT, "load_id").distinct().join(completed, "load_id").groupBy(*OBJECT).agg(
+    newest = bulk_pages(spark, base).select(*OBJECT, "load_id").distinct().join(completed, "load_id").groupBy(*OBJECT).agg(
         F.max(F.struct("created_at", "load_id"))["load_id"].alias("newest"))
     extracts = generic_records(spark, base, SALESFORCE, distinct=False).where("reason is null").join(newest, OBJECT)
     extracts = extracts.select(*key, "fetched_at", (F.col("load_id") == F.col("newest")).alias("held"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from keelson.catalog import SALESFORCE_HEADER_ALIASES
 from keelson.functions import snake_case_column
+from keelson.sources.crm_pages import page_print
 
 BULK_LINEAGE = ["organisation_id", "object_name", "load_id", "page_no", "fetched_at"]
 
@@ -62,14 +63,15 @@ def bulk_page_records(pages: DataFrame) -> DataFrame:
     header), ``header`` (snake_case column names) and ``fields`` (record values,
     aligned with ``header``).
     """
-    split = pages.select(*BULK_LINEAGE, split_csv_page(F.col("csv_text")).alias("records"))
+    lineage = [*BULK_LINEAGE, *page_print(pages)]
+    split = pages.select(*lineage, split_csv_page(F.col("csv_text")).alias("records"))
     header = F.transform(F.try_element_at(F.col("records"), F.lit(1)), _header_to_column)
     body = F.slice(F.col("records"), 2, F.greatest(F.coalesce(F.size("records"), F.lit(0)) - 1, F.lit(0)))
     # Filtering after an outer explode (on its output) keeps the parse from being pushed into a
     # filter below it, so each page is parsed once.
-    exploded = split.select(*BULK_LINEAGE, header.alias("header"),
+    exploded = split.select(*lineage, header.alias("header"),
                             F.posexplode_outer(body).alias("pos", "fields")).filter(F.col("pos").isNotNull())
-    return exploded.select(*BULK_LINEAGE, (F.col("pos") + 1).alias("position"), "header", "fields")
+    return exploded.select(*lineage, (F.col("pos") + 1).alias("position"), "header", "fields")
 
 
 def _header_to_column(h):
