@@ -70,3 +70,30 @@ def test_contract_term_header_alias(spark):
                                   BULK_DDL)
     r = type_salesforce_records(bulk_page_records(pages), crm_object(SALESFORCE, "Contracts")).collect()[0]
     assert r.contract_term_months == 12 and r.start_date == dt.datetime(2026, 1, 27)
+
+
+def test_splitting_many_csv_pages_holds_few_fields_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from keelson.sources import bulk_csv
+    page = "Id,Name,Status\n" + "".join(f"{n},name {n},open\n" for n in range(2_000)) + "short\n"
+    split = bulk_csv._make_split_udf().func
+    tracemalloc.start()
+    try:
+        records = split(pa.array([page, None, "", *[page] * 97]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(records) == 100 and records[1].as_py() is None and records[2].as_py() == []
+    assert all(len(records[n]) == 2_002 for n in range(3, 100)) and records[99].as_py()[-1] == ["short", None, None]
+    # All 590,000 fields as Python strings would take over 20 MB.
+    assert peak < 10_000_000
+
+
+def test_csv_header_is_worked_out_before_the_explode(spark):
+    pages = spark.createDataFrame([("t1", "Contracts", "J1", 0, None, None, dt.datetime(2026, 1, 1), "Id,ContractTerm\n1,2\n")], BULK_DDL)
+    plan = bulk_page_records(pages)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate", 1)
+    assert "contract_term_months" in below and "contract_term_months" not in above
