@@ -4,13 +4,14 @@ import json
 import os
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from keelson.functions.parsing import day_of_seconds, parse_timestamp
 from keelson.plans import storage, sync
 from keelson.session import dataset_root
 from keelson.sinks import Store
-from keelson.sources.bulk_csv import split_csv_page
+from keelson.sources.bulk_csv import FIELDS_AT_ONCE, _make_split_udf, split_csv_page
 
 PAGE = "organisation_id string, object_name string, load_id string, page_no int, cursor string, next_cursor string, fetched_at timestamp, error string, body string"
 RUN = ("load_id string, service string, object_name string, organisation_id string, status string, cursor string, row_count int, "
@@ -59,6 +60,13 @@ def test_a_csv_field_may_be_longer_than_the_usual_limit(spark):
     assert page.select(F.length(split_csv_page(F.col("t"))[1][1])).first()[0] == 200_000
 
 
+def test_csv_pages_that_arrive_together_are_handed_on_in_pieces(spark):
+    text = "Id,Name\n" + "1,x\n" * FIELDS_AT_ONCE
+    pieces = list(_make_split_udf().func(iter([pa.array([text] * 3 + ["Id\n2"])])))
+    assert [len(piece) for piece in pieces] == [1, 1, 1, 1]
+    assert pieces[3].to_pylist() == [[["Id"], ["2"]]]
+
+
 def test_storage_root_does_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
     spark.conf.set("keelson.warehouse.dir", str(tmp_path))
     try:
