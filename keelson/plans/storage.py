@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -212,10 +213,15 @@ def view_integrity(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- landed files
 
 def _ensure_landed(spark, base, store):
-    """Bring the landed files up to date with the captured pages."""
-    hubspot_object_sync(spark, base)
-    salesforce_object_sync(spark, base)
-    chat_history_backfill(spark, base)
+    """Bring the landed files up to date with the captured pages.
+
+    The syncs write to places of their own, so they run at once and one fills
+    the cores that another leaves idle.
+    """
+    syncs = [hubspot_object_sync, salesforce_object_sync, chat_history_backfill]
+    with ThreadPoolExecutor(max_workers=len(syncs)) as pool:
+        for running in [pool.submit(sync, spark, base) for sync in syncs]:
+            running.result()
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
