@@ -82,7 +82,7 @@ def test_splitting_many_csv_pages_holds_few_fields_at_once():
     split = bulk_csv._make_split_udf().func
     tracemalloc.start()
     try:
-        records = split(pa.array([page, None, "", *[page] * 97]))
+        records = pa.concat_arrays(list(split(iter([pa.array([page, None, "", *[page] * 97])]))))
         peak = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
