@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from keelson.catalog import HUBSPOT, SALESFORCE, crm_object
 from keelson.operators.latest import latest_loaded
 from keelson.operators.normalize import type_hubspot_records, type_salesforce_records, valid
@@ -92,6 +94,28 @@ def test_splitting_many_csv_pages_holds_few_fields_at_once():
     assert peak < 10_000_000
 
 
+def test_csv_pages_are_split_without_python_by_the_rules_of_the_csv_module(spark):
+    import random
+
+    import pyarrow as pa
+
+    from keelson.sources import bulk_csv
+    # Pages made up for the test: quotes, commas and line ends in any order, most of them malformed.
+    rng = random.Random(7)
+    parts = ['"', '"', '""', ",", ",", "\n", "\r", "\r\n", " ", "a", "é𝒳", "\\", "$1"]
+    texts = [None, "", "\n", '"', 'a,"b\n', 'a,b\n"x, ""y""\nz"q",2,3\n\n1']
+    texts += ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3_000)]
+    expected = pa.concat_arrays(list(bulk_csv._make_split_udf().func(iter([pa.array(texts)])))).to_pylist()
+    split = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", bulk_csv.split_csv_page(F.col("t")).alias("records"))
+    assert [r.records for r in split.orderBy("n").collect()] == expected
+    # A field with very many doubled quotes, and a record with very many fields.
+    long = spark.range(1).select(F.concat(F.lit('A\n"'), F.repeat(F.lit('""'), 300_000), F.lit('"\n'), F.repeat(F.lit("b,"), 300_000)).alias("t"))
+    assert long.select(F.length(bulk_csv.split_csv_page(F.col("t"))[1][0])).first()[0] == 300_000
+
+    pages = spark.range(1).selectExpr("'t1' organisation_id", "'Contracts' object_name", "'J1' load_id", "0 page_no", "now() fetched_at", "'Id\n1' csv_text")
+    assert "Python" not in bulk_page_records(pages)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_header_is_worked_out_before_the_explode(spark):
     pages = spark.createDataFrame([("t1", "Contracts", "J1", 0, None, None, dt.datetime(2026, 1, 1), "Id,ContractTerm\n1,2\n")], BULK_DDL)
     plan = bulk_page_records(pages)._jdf.queryExecution().optimizedPlan().toString()

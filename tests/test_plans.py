@@ -27,8 +27,9 @@ def test_views_are_jvm_only(spark, small):
         assert "BatchEvalPython" not in plan
     assert "ArrowEvalPython" not in _plan(crm.deal_view(spark, small))
     assert "ArrowEvalPython" not in _plan(chat.compliance_timeline(spark, small))
-    # The only Python in the cross-CRM view splits CSV pages: once per Salesforce object scanned.
-    assert _plan(crm.client_360(spark, small)).count("ArrowEvalPython (") == 2
+    # The cross-CRM view splits CSV pages without Python, and once per Salesforce object scanned.
+    plan = _plan(crm.client_360(spark, small))
+    assert "ArrowEvalPython" not in plan and plan.count(r"regexp_extract_all(csv_text") == 2
 
 
 def test_scans_read_only_needed_columns(spark, small):
